@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from cartwheel.operators import rollups
+from cartwheel.operators import graph, lines, pairs, rollups
 from cartwheel.sources import orders
 from tests.compare import assert_same_rows
 from tests.conftest import duck_for
@@ -19,6 +19,17 @@ CASES = [
      rollups.ANNUAL_ORDERS_FROM_EXPORT_SQL),
     ("annual_summary_join", rollups.annual_summary_join, rollups.ANNUAL_SUMMARY_JOIN_SQL),
     ("annual_plot_series", rollups.annual_plot_series, rollups.ANNUAL_PLOT_SERIES_SQL),
+    ("order_lines_explode", lines.order_lines_explode, lines.ORDER_LINES_EXPLODE_SQL),
+    ("order_baskets", lines.order_baskets, lines.ORDER_BASKETS_SQL),
+    ("basket_item_counts", lines.basket_item_counts, lines.BASKET_ITEM_COUNTS_SQL),
+    ("product_quantity_sold", lines.product_quantity_sold, lines.PRODUCT_QUANTITY_SOLD_SQL),
+    ("customer_product_matrix", lines.customer_product_matrix, lines.CUSTOMER_PRODUCT_MATRIX_SQL),
+    ("product_export_collapse", pairs.product_export_collapse, pairs.PRODUCT_EXPORT_COLLAPSE_SQL),
+    ("bought_together_pairs", pairs.bought_together_pairs, pairs.BOUGHT_TOGETHER_PAIRS_SQL),
+    ("pair_rules", pairs.pair_rules, pairs.PAIR_RULES_SQL),
+    ("actionable_pair_rules", pairs.actionable_pair_rules, pairs.ACTIONABLE_PAIR_RULES_SQL),
+    ("co_purchase_matrix", pairs.co_purchase_matrix, pairs.CO_PURCHASE_MATRIX_SQL),
+    ("co_purchase_top_edges", graph.co_purchase_top_edges, graph.CO_PURCHASE_TOP_EDGES_SQL),
 ]
 
 
