@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from cartwheel.operators import graph, lines, pairs, rollups
-from cartwheel.sources import orders
+from cartwheel.operators import graph, lines, pairs, rollups, web
+from cartwheel.sources import orders, reports
 from tests.compare import assert_same_rows
 from tests.conftest import duck_for
 
@@ -30,6 +30,13 @@ CASES = [
     ("actionable_pair_rules", pairs.actionable_pair_rules, pairs.ACTIONABLE_PAIR_RULES_SQL),
     ("co_purchase_matrix", pairs.co_purchase_matrix, pairs.CO_PURCHASE_MATRIX_SQL),
     ("co_purchase_top_edges", graph.co_purchase_top_edges, graph.CO_PURCHASE_TOP_EDGES_SQL),
+    ("report_sections_parse", reports.report_sections_parse, reports.REPORT_SECTIONS_PARSE_SQL),
+    ("report_daily_active_users", reports.report_daily_active_users,
+     reports.REPORT_DAILY_ACTIVE_USERS_SQL),
+    ("report_daily_revenue", reports.report_daily_revenue, reports.REPORT_DAILY_REVENUE_SQL),
+    ("report_weekly_retention", web.report_weekly_retention, web.REPORT_WEEKLY_RETENTION_SQL),
+    ("web_event_totals", web.web_event_totals, web.WEB_EVENT_TOTALS_SQL),
+    ("web_channel_sessions", web.web_channel_sessions, web.WEB_CHANNEL_SESSIONS_SQL),
 ]
 
 
