@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from cartwheel.operators import graph, lines, pairs, rollups, web
+from cartwheel.operators import cohorts, customers, graph, lines, pairs, rollups, web
 from cartwheel.sources import orders, reports
 from tests.compare import assert_same_rows
 from tests.conftest import duck_for
@@ -37,6 +37,21 @@ CASES = [
     ("report_weekly_retention", web.report_weekly_retention, web.REPORT_WEEKLY_RETENTION_SQL),
     ("web_event_totals", web.web_event_totals, web.WEB_EVENT_TOTALS_SQL),
     ("web_channel_sessions", web.web_channel_sessions, web.WEB_CHANNEL_SESSIONS_SQL),
+    ("postcode_cohorts_ingest", cohorts.postcode_cohorts_ingest, cohorts.POSTCODE_COHORTS_INGEST_SQL),
+    ("postcode_summary", cohorts.postcode_summary, cohorts.POSTCODE_SUMMARY_SQL),
+    ("top_postcodes_by_spend", cohorts.top_postcodes_by_spend, cohorts.TOP_POSTCODES_BY_SPEND_SQL),
+    ("postcode_spend_histogram", cohorts.postcode_spend_histogram,
+     cohorts.POSTCODE_SPEND_HISTOGRAM_SQL),
+    ("first_product_cohort_ranking", cohorts.first_product_cohort_ranking,
+     cohorts.FIRST_PRODUCT_COHORT_RANKING_SQL),
+    ("customer_transactions", customers.customer_transactions, customers.CUSTOMER_TRANSACTIONS_SQL),
+    ("rfm_day_grain", customers.rfm_day_grain, customers.RFM_DAY_GRAIN_SQL),
+    ("rfm_transaction_grain", customers.rfm_transaction_grain, customers.RFM_TRANSACTION_GRAIN_SQL),
+    ("customer_month_spend", customers.customer_month_spend, customers.CUSTOMER_MONTH_SPEND_SQL),
+    ("postcode_cohorts_from_orders", customers.postcode_cohorts_from_orders,
+     customers.POSTCODE_COHORTS_FROM_ORDERS_SQL),
+    ("first_product_cohorts_from_orders", customers.first_product_cohorts_from_orders,
+     customers.FIRST_PRODUCT_COHORTS_FROM_ORDERS_SQL),
 ]
 
 
