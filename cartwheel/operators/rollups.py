@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.functions.states import normalized_state
+from cartwheel.functions.states import US_STATES, normalized_state
 from cartwheel.operators.common import rank_top, sum_or_zero
 from cartwheel.sources.orders import CURRENT_ORDERS_SQL, completed_orders, load_current_orders
 from cartwheel.sources.tables import SUBSCRIPTION_KINDS, read_table
@@ -175,3 +175,16 @@ SELECT coalesce(a.store_id, s.store_id) AS store_id, coalesce(a.year, s.year) AS
 FROM annual_orders a FULL OUTER JOIN subscription_events s
   ON a.store_id = s.store_id AND a.year = s.year
 """
+
+STATE_DIM_SQL = ("states(code, name, lat, lng) AS (VALUES "
+                 + ", ".join(f"('{c}', '{n}', {lat}, {lng})" for c, n, lat, lng in US_STATES) + ")")
+
+STATE_MONTH_REVENUE_SQL = CURRENT_ORDERS_SQL.replace(
+    "WITH latest AS", "WITH " + STATE_DIM_SQL + ", latest AS") + """
+, s AS (SELECT *, coalesce((SELECT code FROM states WHERE code = upper(trim(billing_state))),
+                           (SELECT code FROM states WHERE name = upper(trim(billing_state)))) AS state
+        FROM done WHERE created_at IS NOT NULL)
+SELECT state, strftime(created_at, '%Y-%m') AS month, coalesce(sum(net), 0) AS net_revenue,
+       count(*) AS n_orders
+FROM s WHERE state IS NOT NULL GROUP BY 1, 2
+"""

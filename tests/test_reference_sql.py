@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from cartwheel.operators import cohorts, customers, graph, lines, pairs, rollups, web
+from cartwheel.operators import charts, cohorts, customers, geo, graph, lines, pairs, rollups, web
 from cartwheel.sources import orders, reports
 from tests.compare import assert_same_rows
 from tests.conftest import duck_for
@@ -52,6 +52,14 @@ CASES = [
      customers.POSTCODE_COHORTS_FROM_ORDERS_SQL),
     ("first_product_cohorts_from_orders", customers.first_product_cohorts_from_orders,
      customers.FIRST_PRODUCT_COHORTS_FROM_ORDERS_SQL),
+    ("chart_bar_mean", charts.chart_bar_mean, charts.CHART_BAR_MEAN_SQL),
+    ("chart_bar_sum", charts.chart_bar_sum, charts.CHART_BAR_SUM_SQL),
+    ("chart_line_series", charts.chart_line_series, charts.CHART_LINE_SERIES_SQL),
+    ("chart_scatter_points", charts.chart_scatter_points, charts.CHART_SCATTER_POINTS_SQL),
+    ("state_normalize", geo.state_normalize, geo.STATE_NORMALIZE_SQL),
+    ("geo_heat_points", geo.geo_heat_points, geo.GEO_HEAT_POINTS_SQL),
+    ("state_bubble_table", geo.state_bubble_table, geo.STATE_BUBBLE_TABLE_SQL),
+    ("state_month_revenue", rollups.state_month_revenue, rollups.STATE_MONTH_REVENUE_SQL),
 ]
 
 
