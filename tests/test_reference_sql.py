@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from cartwheel.operators import charts, cohorts, customers, geo, graph, lines, pairs, rollups, web
+from cartwheel.models import regression, series
 from cartwheel.sources import orders, reports
 from tests.compare import assert_same_rows
 from tests.conftest import duck_for
@@ -60,6 +61,12 @@ CASES = [
     ("geo_heat_points", geo.geo_heat_points, geo.GEO_HEAT_POINTS_SQL),
     ("state_bubble_table", geo.state_bubble_table, geo.STATE_BUBBLE_TABLE_SQL),
     ("state_month_revenue", rollups.state_month_revenue, rollups.STATE_MONTH_REVENUE_SQL),
+    ("order_anomaly_features", regression.order_anomaly_features,
+     regression.ORDER_ANOMALY_FEATURES_SQL),
+    ("monthly_revenue_trend_forecast", series.monthly_revenue_trend_forecast,
+     series.MONTHLY_REVENUE_TREND_FORECAST_SQL),
+    ("state_monthly_trend_forecast", series.state_monthly_trend_forecast,
+     series.STATE_MONTHLY_TREND_FORECAST_SQL),
 ]
 
 
