@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from cartwheel.operators import charts, cohorts, customers, geo, graph, lines, pairs, rollups, web
+from cartwheel.operators import (
+    charts, cohorts, customers, geo, graph, itemsets, lines, pairs, rollups, web)
 from cartwheel.models import regression, series
 from cartwheel.sources import orders, reports
 from tests.compare import assert_same_rows
@@ -67,6 +68,9 @@ CASES = [
      series.MONTHLY_REVENUE_TREND_FORECAST_SQL),
     ("state_monthly_trend_forecast", series.state_monthly_trend_forecast,
      series.STATE_MONTHLY_TREND_FORECAST_SQL),
+    ("frequent_itemsets", itemsets.frequent_itemsets, itemsets.FREQUENT_ITEMSETS_SQL),
+    ("association_rules_all_splits", itemsets.association_rules_all_splits,
+     itemsets.ASSOCIATION_RULES_ALL_SPLITS_SQL),
 ]
 
 
