@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 
 from cartwheel.functions.parsing import log1p_clipped, plain_decimal_or_zero
 from cartwheel.models.factors import standardized_pca_scores
+from cartwheel.operators.common import empty_frame
 from cartwheel.operators.customers import load_transactions
 from cartwheel.session import require_checkpoint_dir
 from cartwheel.sources.tables import COHORT_MEASURES, read_table
@@ -112,7 +113,8 @@ def average_linkage_per_store(features: DataFrame, min_rows: int = 15) -> DataFr
 
     def per_store(pdf: pd.DataFrame) -> pd.DataFrame:
         if len(pdf) < min_rows:
-            return pd.DataFrame({"store_id": [], "step": [], "height": [], "size": []})
+            return empty_frame({"store_id": "int64", "step": "int32", "height": "float64",
+                                "size": "int64"})
         x = pdf[measures].to_numpy(dtype=float)
         sd = x.std(axis=0)
         z = np.where(sd > 0, (x - x.mean(axis=0)) / np.where(sd > 0, sd, 1.0), 0.0)
@@ -170,7 +172,7 @@ def _nearest_in_pairs():
                                      "nn": r["cid"].to_numpy()[order][j[ok]],
                                      "d2": best[ok]}))
         if not out:
-            return pd.DataFrame({"cid": [], "nn": [], "d2": []})
+            return empty_frame({"cid": "object", "nn": "object", "d2": "float64"})
         return pd.concat(out, ignore_index=True)
     return run
 
@@ -225,7 +227,7 @@ def ward_merge_heights(spark: SparkSession, points: DataFrame, block_size: int =
 
     def finish(pdf: pd.DataFrame) -> pd.DataFrame:
         if len(pdf) < 2:
-            return pd.DataFrame({"height": [], "size": []})
+            return empty_frame({"height": "float64", "size": "int64"})
         c = np.stack(pdf["centroid"].to_numpy())
         s = pdf["size"].to_numpy(dtype=float)
         d2 = _ward_sq(s, c, s, c)

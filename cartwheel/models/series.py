@@ -123,7 +123,7 @@ def changepoints(series: DataFrame, keys: list[str], min_points: int = 6) -> Dat
     def segment(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("month")
         if len(pdf) < min_points:
-            return pd.DataFrame({**{k: [] for k in keys}, "changepoint_index_end": []})
+            return pdf[keys].iloc[0:0].assign(changepoint_index_end=np.array([], dtype=np.int32))
         ends = kernel_changepoints(pdf["y"].to_numpy(dtype=float))
         out = pd.DataFrame({"changepoint_index_end": np.array(ends, dtype=np.int32)})
         for k in keys:
@@ -260,7 +260,10 @@ def stl(series: DataFrame, keys: list[str], min_points: int = 6) -> DataFrame:
         pdf = pdf.sort_values("month").reset_index(drop=True)
         cols = [*keys, "month", "period", "observed", "trend", "seasonal", "resid"]
         if len(pdf) < min_points:
-            return pd.DataFrame({c: [] for c in cols})
+            return pdf[[*keys, "month"]].iloc[0:0].assign(
+                period=np.array([], dtype=np.int32), observed=np.array([], dtype=float),
+                trend=np.array([], dtype=float), seasonal=np.array([], dtype=float),
+                resid=np.array([], dtype=float))
         y = pdf["y"].to_numpy(dtype=float)
         period = stl_period(len(y))
         trend, season, resid = stl_decompose(y, period)

@@ -2,10 +2,20 @@
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def empty_frame(dtypes: dict[str, str]) -> pd.DataFrame:
+    """A pandas frame with no rows and typed columns, for pandas functions that emit nothing.
+
+    Untyped empty columns (``pd.DataFrame({"a": []})``) do not convert to
+    every Arrow type, so a group that yields no rows must say its types.
+    """
+    return pd.DataFrame({name: pd.Series(dtype=dtype) for name, dtype in dtypes.items()})
+
+
 def with_totals(df: DataFrame, totals: DataFrame) -> DataFrame:
     """Attach the columns of a one-row aggregate to every row of ``df``.
 
