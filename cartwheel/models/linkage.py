@@ -191,9 +191,17 @@ def _pair_blocks(clusters: DataFrame, n_blocks: int) -> DataFrame:
 def ward_merge_heights(spark: SparkSession, points: DataFrame, block_size: int = 2000) -> DataFrame:
     """(step, height, size) of Ward linkage over ``points`` (customer_id, point array)."""
     require_checkpoint_dir(spark)
-    clusters = points.select(F.col("customer_id").alias("cid"), F.lit(1).cast("long").alias("size"),
-                             F.col("point").alias("centroid")).checkpoint()
-    merges: list[DataFrame] = []
+    # Identical points are each other's nearest clusters at distance 0, so a
+    # group of m of them merges first, growing one cluster to sizes 2..m.
+    # Doing that up front leaves one cluster per distinct point; without it
+    # reciprocal-neighbour rounds merge only one pair of such a group per round.
+    distinct = points.groupBy(F.col("point").alias("centroid")).agg(
+        F.min("customer_id").alias("cid"), F.count(F.lit(1)).alias("size"))
+    clusters = distinct.select("cid", "size", "centroid").checkpoint()
+    merges: list[DataFrame] = [
+        clusters.filter(F.col("size") > 1)
+                .select(F.lit(0.0).alias("height"),
+                        F.explode(F.sequence(F.lit(2).cast("long"), F.col("size"))).alias("size"))]
     n_active = clusters.count()
     while n_active > block_size:
         n_blocks = int(np.ceil(n_active / block_size))
