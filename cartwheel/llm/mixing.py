@@ -16,7 +16,7 @@ from cartwheel.llm.common import broadcast_if_small, stored
 WORD = r"[^\x20\x09-\x0D]+"
 SPACE = r"[\x20\x09-\x0D]+"
 #: Documents that share one running sum, about; more documents make more sums, not longer ones.
-DOCS_PER_SUM = 50_000
+DOCS_PER_SUM = 10_000
 #: Slots that one task generates from one row.
 SLOTS_PER_RANGE = 20_000
 ROUNDS = 16
@@ -90,8 +90,9 @@ def dealt_slots(sources: DataFrame, plan: Plan) -> DataFrame:
     A source's n-th slot takes the n-th block of a permutation of its blocks, with a new one for each repeat.
     """
     starts = F.sequence(F.lit(0).cast("long"), F.col("slots") - 1, F.lit(SLOTS_PER_RANGE).cast("long"))
+    tasks = int(sources.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranges = (sources.filter("slots > 0").select("*", F.explode(starts).alias("start"))
-              .repartition("sid", "start"))
+              .repartition(tasks, "sid", "start"))
     last = F.least(F.col("start") + SLOTS_PER_RANGE, F.col("slots")) - 1
     slots = (ranges.select("sid", "blocks", "all_slots", "first_slot", F.explode(F.sequence("start", last)).alias("n"))
              .select("sid", "blocks", "all_slots", (F.col("first_slot") + F.col("n")).alias("place"),
@@ -99,8 +100,9 @@ def dealt_slots(sources: DataFrame, plan: Plan) -> DataFrame:
     slots = slots.select("sid", permuted(F.col("place"), F.col("all_slots"), F.lit(plan.seed)).alias("place"),
                          permuted(F.col("block"), F.col("blocks"), F.lit(plan.seed), F.col("sid"), F.col("turn"))
                          .alias("block"))
-    return slots.select(F.floor(F.col("place") / plan.shard_blocks).alias("shard"),
-                        F.pmod("place", F.lit(plan.shard_blocks)).alias("slot"), "sid", "block")
+    # Written down, because their number can't be guessed from the few rows that they are made of.
+    return stored(slots.select(F.floor(F.col("place") / plan.shard_blocks).alias("shard"),
+                               F.pmod("place", F.lit(plan.shard_blocks)).alias("slot"), "sid", "block"))
 
 
 def placed(docs: DataFrame, sources: DataFrame, sums: int) -> DataFrame:
