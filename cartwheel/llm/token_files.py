@@ -33,23 +33,36 @@ PLAIN = bytes([9, 10, 13, *range(32, 127), *(c for c in range(0xC0, 0x100) if c
 PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^\sa-zß-öø-ÿ0-9]+")
 
 
-class WordTokenizer:
-    """Ids of single words by a tokenizer whose pre-tokens never cross white space."""
+class Parts(dict):
+    """The ids of parts of words, asked from the tokenizer's model once each."""
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        self.tokenize, self.bytes = tokenizer.model.tokenize, ByteLevel(add_prefix_space=False, use_regex=False)
+
+    def __missing__(self, part: str) -> tuple[int, ...]:
+        mapped = part if part.isascii() else self.bytes.pre_tokenize_str(part)[0][0]
+        self[part] = ids = tuple([token.id for token in self.tokenize(mapped)])
+        return ids
 
-    def __init__(self, path: str) -> None:
-        self.tokenizer = Tokenizer.from_file(path)
-        self.model, self.bytes = self.tokenizer.model, ByteLevel(add_prefix_space=False, use_regex=False)
-        self.memo = WordMemo(self.encode)
 
-    def part(self, text: str) -> list[int]:
-        mapped = text if text.isascii() else self.bytes.pre_tokenize_str(text)[0][0]
-        return [token.id for token in self.model.tokenize(mapped)]
+class WordTokenizer:
+    """Ids of single lower-case words by a tokenizer whose pre-tokens never cross white space."""
+
+    def __init__(self, path: str, most_parts: int = 600_000) -> None:
+        self.tokenizer, self.most_parts = Tokenizer.from_file(path), most_parts
+        self.parts, self.memo = Parts(self.tokenizer), WordMemo(self.encode)
 
     def encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        split = [PARTS.findall(word.lower()) for word in words]
-        known = {part: self.part(part) for part in set().union(*split)}
-        counts = np.fromiter((sum(len(known[part]) for part in parts) for parts in split), np.int64, len(split))
-        return np.fromiter((i for parts in split for part in parts for i in known[part]), np.int32, counts.sum()), counts
+        if len(self.parts) > self.most_parts:
+            self.parts.clear()
+        ids: list[int] = []
+        counts, parts, split = [], self.parts, PARTS.findall
+        for word in words:
+            before = len(ids)
+            for part in split(word):
+                ids += parts[part]
+            counts.append(len(ids) - before)
+        return np.array(ids, np.int32), np.array(counts, np.int64)
 
 
 @lru_cache(maxsize=2)
@@ -64,7 +77,7 @@ def words_of(text: str) -> list[str] | None:
         data = text.encode("latin-1")
     except UnicodeEncodeError:
         return None
-    return None if "<|" in text or data.translate(None, PLAIN) else text.split()
+    return None if "<|" in text or data.translate(None, PLAIN) else text.lower().split()
 
 
 def token_ids(texts: list[str], path: str, end_id: int) -> tuple[np.ndarray, np.ndarray]:
