@@ -7,6 +7,8 @@ if every two neighbours would also stay apart if they stood alone.
 
 from __future__ import annotations
 
+import hashlib
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -20,6 +22,9 @@ from cartwheel.llm.word_ids import WordMemo
 
 SPACE = "▁"
 NEVER = np.int64(1) << 40
+#: Texts are coded in runs of about so many characters.
+RUN_CHARS = 2_000_000
+WORD_PARTS = re.compile(rf"{SPACE}*[^\W\d_]+|{SPACE}+|[^{SPACE}a-zA-ZÀ-ÿ]+|.", re.S)
 #: Characters of new words that are indexed at once.
 BATCH_CHARS = 250_000
 CACHE = 1 << 20
@@ -109,7 +114,22 @@ class Matcher:
         self.spelled[np.arange(self.spelled.shape[1]) < self.lengths[:, None]] = flat
         self.asked = np.full(CACHE, -1, np.int64)
         self.answer = np.zeros(CACHE, bool)
-        self.memo = WordMemo(self.encode)
+        self.inside = {text[i:i + 2] for text in vocabulary.texts for i in range(len(text) - 1)}
+        self.parts = WordMemo(self.encode, 500_000)
+        self.memo = WordMemo(lambda words: self.parts.ids([self.parts_of(word) for word in words]), 700_000)
+
+    def parts_of(self, word: str) -> list[str]:
+        """Cut a word where no piece holds the two characters at the cut side by side."""
+        parts = WORD_PARTS.findall(word)
+        if len(parts) == 1:
+            return parts
+        out = [parts[0]]
+        for part in parts[1:]:
+            if out[-1][-1] + part[0] in self.inside:
+                out[-1] += part
+            else:
+                out.append(part)
+        return out
 
     def occurrences(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Every place where a piece occurs: positions and pieces. ``codes`` are places in ``letters``, -1 elsewhere.
@@ -276,22 +296,45 @@ class Decoder:
                 for i in range(len(counts))]
 
 
+MATCHERS: dict[bytes, tuple[Matcher, Decoder]] = {}
+
+
+def tools(name: bytes, vocabulary: Vocabulary) -> tuple[Matcher, Decoder]:
+    """The matcher and decoder of a model; the last ones stay for as long as a Python worker lives, with their memory."""
+    if name not in MATCHERS:
+        MATCHERS.clear()
+        MATCHERS[name] = Matcher(vocabulary), Decoder(vocabulary)
+    return MATCHERS[name]
+
+
+def runs(texts: list[str]) -> Iterator[list[str]]:
+    """The texts in runs of about RUN_CHARS characters."""
+    begin, size = 0, 0
+    for i, text in enumerate(texts, 1):
+        size += len(text)
+        if size >= RUN_CHARS or i == len(texts):
+            yield texts[begin:i]
+            begin, size = i, 0
+
+
 def piece_ids(text: Column | str, model: bytes) -> Column:
     """A struct (ids, decoded_same) per text: its ids, and whether decoding them gives the text back.
 
     Whole texts are coded. A null or empty text has no ids. U+2581 in a text is decoded as a blank.
     """
-    vocabulary = Vocabulary.load(model)
+    vocabulary, name = Vocabulary.load(model), hashlib.md5(model).digest()
     kind = pa.struct([("ids", pa.list_(pa.int32())), ("decoded_same", pa.bool_())])
 
     @F.arrow_udf("struct<ids:array<int>,decoded_same:boolean>")
-    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        matcher, decoder = Matcher(vocabulary), Decoder(vocabulary)
-        for batch in batches:
-            texts = [t or "" for t in batch.to_pylist()]
-            ids, counts = matcher.memo.ids([words_of(t) for t in texts])
-            same = [decoded == t for decoded, t in zip(decoder.many(ids, counts), texts)]
-            lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts)), pa.int32()), pa.array(ids, pa.int32()))
-            yield pa.StructArray.from_arrays([lists, pa.array(same)], fields=list(kind))
+    def encode(texts: pa.Array) -> pa.Array:
+        matcher, decoder = tools(name, vocabulary)
+        found, sizes, same = [np.zeros(0, np.int32)], [np.zeros(1, np.int64)], []
+        for run in runs([t or "" for t in texts.to_pylist()]):
+            ids, counts = matcher.memo.ids([words_of(t) for t in run])
+            same += [decoded == t for decoded, t in zip(decoder.many(ids, counts), run)]
+            found.append(ids)
+            sizes.append(counts)
+        lists = pa.ListArray.from_arrays(pa.array(np.cumsum(np.concatenate(sizes)), pa.int32()), pa.array(np.concatenate(found)))
+        return pa.StructArray.from_arrays([lists, pa.array(same, pa.bool_())], fields=list(kind))
 
     return encode(F.col(text) if isinstance(text, str) else text)

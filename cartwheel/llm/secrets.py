@@ -175,9 +175,11 @@ def labelled_chains(text: str) -> list[tuple[np.ndarray, np.ndarray]]:
 
 def fit_field(docs: DataFrame, text: str = "text", texts: int = SAMPLE_TEXTS) -> Field:
     """Train a field on the ``texts`` distinct texts with the smallest hash."""
-    sample = (docs.select(F.col(text).alias("text")).filter(F.col("text").rlike("[0-9]"))
-              .select("text", F.xxhash64("text").alias("h")).orderBy("h").limit(texts))
-    return train([chain for row in {r["text"] for r in sample.toLocalIterator()} for chain in labelled_chains(row)])
+    hashed = (docs.select(F.col(text).alias("text")).filter(F.col("text").rlike("[0-9]"))
+              .withColumn("h", F.xxhash64("text")))
+    last = hashed.select("h").distinct().orderBy("h").limit(texts).agg(F.max("h")).first()[0]
+    sample = hashed.filter(F.col("h") <= F.lit(last)).select("text").distinct()
+    return train([chain for row in sample.toLocalIterator() for chain in labelled_chains(row["text"])])
 
 
 def all_spans(text: str, field: Field) -> list[Span]:

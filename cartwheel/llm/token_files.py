@@ -33,35 +33,23 @@ PLAIN = bytes([9, 10, 13, *range(32, 127), *(c for c in range(0xC0, 0x100) if c
 PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^\sa-zß-öø-ÿ0-9]+")
 
 
-class Parts(dict):
-    """The ids of parts of words, asked from the tokenizer's model once each."""
-
-    def __init__(self, tokenizer: Tokenizer) -> None:
-        self.tokenize, self.bytes = tokenizer.model.tokenize, ByteLevel(add_prefix_space=False, use_regex=False)
-
-    def __missing__(self, part: str) -> tuple[int, ...]:
-        mapped = part if part.isascii() else self.bytes.pre_tokenize_str(part)[0][0]
-        self[part] = ids = tuple([token.id for token in self.tokenize(mapped)])
-        return ids
-
-
 class WordTokenizer:
     """Ids of single lower-case words by a tokenizer whose pre-tokens never cross white space."""
 
-    def __init__(self, path: str, most_parts: int = 600_000) -> None:
-        self.tokenizer, self.most_parts = Tokenizer.from_file(path), most_parts
-        self.parts, self.memo = Parts(self.tokenizer), WordMemo(self.encode)
+    def __init__(self, path: str) -> None:
+        self.tokenizer = Tokenizer.from_file(path)
+        self.bytes = ByteLevel(add_prefix_space=False, use_regex=False)
+        self.parts = WordMemo(self.encode_parts, 1_000_000)
+        self.memo = WordMemo(lambda words: self.parts.ids(list(map(PARTS.findall, words))), 500_000)
 
-    def encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        if len(self.parts) > self.most_parts:
-            self.parts.clear()
+    def encode_parts(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ask the tokenizer's model for the ids of parts that need no further split."""
         ids: list[int] = []
-        counts, parts, split = [], self.parts, PARTS.findall
-        for word in words:
-            before = len(ids)
-            for part in split(word):
-                ids += parts[part]
-            counts.append(len(ids) - before)
+        counts, tokenize = [], self.tokenizer.model.tokenize
+        for part in parts:
+            tokens = tokenize(part if part.isascii() else self.bytes.pre_tokenize_str(part)[0][0])
+            ids += [token.id for token in tokens]
+            counts.append(len(tokens))
         return np.array(ids, np.int32), np.array(counts, np.int64)
 
 
