@@ -116,7 +116,14 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, f
             yield pa.RecordBatch.from_arrays([pa.array([segment(*held)], pa.binary())], ["value"])
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    dealt = rows.repartitionByRange(*([files] if files else []), F.col("doc_id").asc_nulls_first())
+    files = files or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Borders from the ids alone: Spark's own range partitioning would read all texts once more to sample them.
+    borders = rows.select(F.percentile_approx("doc_id", [i / files for i in range(1, files)] or [0.5], 10 * files)).first()[0]
+    place = F.lit(0)
+    if files > 1 and borders:
+        below = F.filter(F.lit(sorted(set(borders))), lambda border: border < F.col("doc_id"))
+        place = F.coalesce(F.when(F.col("doc_id").isNotNull(), F.size(below)), F.lit(0))
+    dealt = rows.repartitionById(files, place.cast("int"))
     (dealt.sortWithinPartitions(F.col("doc_id").asc_nulls_first(), "text").mapInArrow(write, "value binary")
      .select(F.col("value").cast("string")).write.option("lineSep", END).text(path))
 

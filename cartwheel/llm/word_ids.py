@@ -56,6 +56,7 @@ class WordMemo:
             self.places.new = []
         counts = self.counts[place]
         ends = np.cumsum(counts)
-        source = np.repeat(self.begins[place] - (ends - counts), counts) + np.arange(int(ends[-1]) if len(ends) else 0)
+        shift = (self.begins[place] - (ends - counts)).astype(np.int32)  # a run of texts and the pool stay below 2 ** 31 ids
+        source = np.repeat(shift, counts) + np.arange(int(ends[-1]) if len(ends) else 0, dtype=np.int32)
         bounds = np.append(0, ends)[np.append(0, np.cumsum(sizes))]
         return self.pool[source], np.diff(bounds)
