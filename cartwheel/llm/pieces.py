@@ -115,8 +115,8 @@ class Matcher:
         self.asked = np.full(CACHE, -1, np.int64)
         self.answer = np.zeros(CACHE, bool)
         self.inside = {text[i:i + 2] for text in vocabulary.texts for i in range(len(text) - 1)}
-        self.parts = WordMemo(self.encode, 500_000)
-        self.memo = WordMemo(lambda words: self.parts.ids([self.parts_of(word) for word in words]), 700_000)
+        self.parts = WordMemo(self.encode, 300_000)
+        self.memo = WordMemo(lambda words: self.parts.ids([self.parts_of(word) for word in words]), 300_000)
 
     def parts_of(self, word: str) -> list[str]:
         """Cut a word where no piece holds the two characters at the cut side by side."""
