@@ -50,7 +50,8 @@ def mixed(x: np.ndarray) -> np.ndarray:
 def stretches(text: np.ndarray, powers: Powers, length: int, anchor: int) -> tuple[np.ndarray, ...]:
     """Cut the passage starts of a text into stretches with one anchor each.
 
-    Returns each stretch's anchor hash, fingerprint of all its bytes, first passage start and number of starts.
+    Returns each stretch's anchor hash, fingerprint of all its bytes, first passage start, number of starts, and
+    the distance from its first start to the anchor.
     """
     starts = len(text) - length + 1
     up, down = powers.to(len(text) + 1)
@@ -72,11 +73,11 @@ def stretches(text: np.ndarray, powers: Powers, length: int, anchor: int) -> tup
     at = (least[first] & low).astype(np.int64)
     end = first + count + length - 1
     whole = mixed((sums[end] - sums[first]) * down[first] + count.astype(np.uint64) * LETTERS[at - first & 255])
-    return grams[at], whole, first, count
+    return grams[at], whole, first, count, at - first
 
 
 def anchored(docs: DataFrame, length: int, anchor: int) -> DataFrame:
-    """The stretches of every text: anchor, whole, key, first, n. ``docs`` has key and data."""
+    """The stretches of every text: anchor, whole, key, first, n, back. ``docs`` has key and data."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         powers = Powers()
         for batch in batches:
@@ -84,16 +85,17 @@ def anchored(docs: DataFrame, length: int, anchor: int) -> DataFrame:
             for row, data in enumerate(batch["data"]):
                 text = np.frombuffer(data.as_buffer(), np.uint8)
                 for begin in range(0, max(0, len(text) - length + 1), PART):
-                    a, w, first, n = stretches(text[begin:begin + PART + length - 1], powers, length, anchor)
-                    found.append((a, w, first + begin, n))
+                    a, w, first, n, back = stretches(text[begin:begin + PART + length - 1], powers, length, anchor)
+                    found.append((a, w, first + begin, n, back))
                     rows.append(np.full(len(a), row))
             if found:
-                a, w, first, n = (np.concatenate(x) for x in zip(*found))
+                a, w, first, n, back = (np.concatenate(x) for x in zip(*found))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(a.view(np.int64)), pa.array(w.view(np.int64)), batch["key"].take(pa.array(np.concatenate(rows))),
-                     pa.array(first.astype(np.int32)), pa.array(n.astype(np.int32))], ["anchor", "whole", "key", "first", "n"])
+                     pa.array(first.astype(np.int32)), pa.array(n.astype(np.int32)), pa.array(back.astype(np.int32))],
+                    ["anchor", "whole", "key", "first", "n", "back"])
 
-    return docs.select("key", "data").mapInArrow(cut, "anchor long, whole long, key binary, first int, n int")
+    return docs.select("key", "data").mapInArrow(cut, "anchor long, whole long, key binary, first int, n int, back int")
 
 
 def suffix_order(text: np.ndarray, depth: int) -> np.ndarray:
@@ -195,22 +197,29 @@ def sorted_groups(groups: DataFrame, length: int) -> DataFrame:
 
 
 def halved(groups: DataFrame, length: int) -> DataFrame:
-    """Split each stretch in two, and its group by the bytes that all passages of a half share.
+    """Split each group's passages in two by their distance to the anchor, ``low`` to ``high``, and then by content.
 
-    Halves that are equal as a whole, of which one is enough, stay as one row that says so.
+    Equal passages have equal distances, and all passages of a half have some bytes around the anchor in common, so
+    these bytes tell the new groups apart. After a few splits a group has one distance and is one passage.
     """
-    half = F.expr("int((n + 1) / 2)")
-    sides = F.explode(F.array(F.struct(F.lit(0).alias("skip"), half.alias("m")),
-                              F.struct(half.alias("skip"), (F.col("n") - half).alias("m"))))
-    parts = (groups.select("*", sides.alias("side")).filter("side.m > 0")
-             .select("group", "key", (F.col("first") + F.col("side.skip")).alias("first"), F.col("side.m").alias("n"), "known",
-                     F.expr(f"substring(data, side.skip + 1, side.m + {length - 1})").alias("data"), "side.skip"))
-    shared = F.expr(f"substring(data, n, {length} - n + 1)")
-    return parts.withColumn("group", F.xxhash64("group", "skip", "n", shared)).drop("skip")
+    middle = F.expr("int(floor((low + high) / 2))")
+    sides = F.explode(F.array(F.struct(F.col("low").alias("low"), middle.alias("high")),
+                              F.struct((middle + 1).alias("low"), F.col("high").alias("high"))))
+    parts = (groups.select("group", "key", "first", "n", "back", "known", "data", sides.alias("side"))
+             .withColumn("skip", F.expr("greatest(0, back - side.high)"))
+             .withColumn("m", F.expr("least(n - 1, back - side.low) - skip + 1")).filter("m > 0")
+             .select("group", "key", (F.col("first") + F.col("skip")).alias("first"), F.col("m").alias("n"),
+                     (F.col("back") - F.col("skip")).alias("back"), "known", "side.low", "side.high",
+                     F.expr(f"substring(data, skip + 1, m + {length - 1})").alias("data")))
+    shared = F.expr(f"substring(data, back - low + 1, {length} - high + low)")
+    return parts.withColumn("group", F.xxhash64("group", "low", shared))
 
 
 def partial_repeats(groups: DataFrame, length: int) -> DataFrame:
-    """Repeated passages (key, start, end) in ``groups``: group, key, first, n, data, known (repeats as a whole)."""
+    """Repeated passages (key, start, end) in ``groups``: group, key, first, n, back, low, high, data, known.
+
+    ``known`` stretches repeat as a whole; they are there for others to be compared with.
+    """
     found = None
     while True:
         sizes = groups.groupBy("group").agg(F.sum(F.octet_length("data")).alias("size"))
@@ -222,7 +231,7 @@ def partial_repeats(groups: DataFrame, length: int) -> DataFrame:
         if not n_large:
             return found
         parts = stored(halved(groups.join(broadcast_if_small(large, n_large), "group"), length)
-                       .withColumn("whole", F.xxhash64("data", "n")))
+                       .withColumn("whole", F.xxhash64("data", "back")))
         classes = (parts.groupBy("group", "whole").agg(F.count("*").alias("copies"), F.max("known").alias("any"),
                                                        F.min(F.struct("key", "first")).alias("one")))
         spread = classes.groupBy("group").agg(F.count("*").alias("classes"))
@@ -232,7 +241,7 @@ def partial_repeats(groups: DataFrame, length: int) -> DataFrame:
             "key", F.col("first").alias("start"), F.expr(f"int(first + n - 1 + {length})").alias("end"))
         found = found.unionByName(stored(whole))
         groups = stored(joined.filter("classes > 1 and one.key = key and one.first = first")
-                        .select("group", "key", "first", "n", F.expr("copies > 1 or any").alias("known"), "data"))
+                        .select("group", "key", "first", "n", "back", "low", "high", F.expr("copies > 1 or any").alias("known"), "data"))
 
 
 def repeated_passages(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR) -> DataFrame:
@@ -242,19 +251,20 @@ def repeated_passages(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHO
     """
     cut = stored(anchored(docs, length, anchor))
     classes = cut.groupBy("anchor", "whole").agg(F.count("*").alias("copies"),
-                                                 F.min(F.struct("key", "first", "n")).alias("one"))
+                                                 F.min(F.struct("key", "first", "n", "back")).alias("one"))
     classes = stored(classes.join(classes.groupBy("anchor").agg(F.count("*").alias("classes")), "anchor")
                      .filter("copies > 1 or classes > 1"))
     whole = (cut.join(classes.filter("copies > 1").select("anchor", "whole"), ["anchor", "whole"])
              .select("key", F.col("first").alias("start"), F.expr(f"int(first + n - 1 + {length})").alias("end")).distinct())
     edge = (classes.filter("classes > 1").groupBy("one.key")
-            .agg(F.collect_list(F.struct(F.col("anchor").alias("group"), "one.first", "one.n",
+            .agg(F.collect_list(F.struct(F.col("anchor").alias("group"), "one.first", "one.n", "one.back",
                                          (F.col("copies") > 1).alias("known"))).alias("edges")))
     edge = stored(edge)
     data = F.expr(f"substring(data, e.first + 1, e.n + {length - 1})").alias("data")
     groups = (docs.join(broadcast_if_small(edge, edge.count()), "key").select("key", "data", F.explode("edges").alias("e"))
-              .select("e.group", "key", "e.first", "e.n", "e.known", data).dropDuplicates(["group", "key", "first"]))
-    return whole.unionByName(partial_repeats(stored(groups), length))
+              .select("e.group", "key", "e.first", "e.n", "e.back", "e.known", data).dropDuplicates(["group", "key", "first"]))
+    groups = stored(groups.withColumns({"low": F.lit(0), "high": F.lit(length - anchor)}))
+    return whole.unionByName(partial_repeats(groups, length))
 
 
 def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", length: int = LENGTH) -> DataFrame:
