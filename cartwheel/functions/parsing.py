@@ -90,7 +90,7 @@ def item_lines(line_items: Column | str) -> Column:
         matched,
         lambda line: F.struct(
             F.regexp_extract(line, ITEM_LINE_PATTERN, 1).alias("product_name"),
-            F.regexp_extract(line, ITEM_LINE_PATTERN, 2).try_cast("int").alias("quantity"),
+            F.regexp_extract(line, ITEM_LINE_PATTERN, 2).try_cast("bigint").alias("quantity"),
         ),
     )
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -91,8 +92,9 @@ def tagged_union_all(spark: SparkSession, tables_dir: str) -> DataFrame:
     for name in SHOP_TABLES:
         try:
             frames[name] = read_any(spark, tables_dir, name)
-        except Exception:  # unreadable datasets are left out of the union
-            continue
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":  # only a dataset that is not there is left out
+                raise
     return tagged_union(frames)
 
 

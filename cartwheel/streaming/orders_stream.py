@@ -176,7 +176,8 @@ def _workspace(spark: SparkSession, name: str) -> str:
 
 
 def _tables_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_order_stream(spark, tables_dir, "order_export.parquet")
+    # As a pattern, the path names the table itself, be it one file or a folder of part files.
+    return read_order_stream(spark, f"{tables_dir.rstrip('/')}/order_export.parque[t]")
 
 
 def order_export_stream_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
