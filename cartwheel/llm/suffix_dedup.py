@@ -22,6 +22,7 @@ ANCHOR = 128
 PART = 1 << 22
 #: Bytes that are sorted at once. Groups of stretches with more are first split by what they have in common.
 SORT_BYTES = 1 << 18
+SPLIT = 7
 
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -196,15 +197,16 @@ def sorted_groups(groups: DataFrame, length: int) -> DataFrame:
     return dealt.mapInArrow(sort, "key binary, start int, end int")
 
 
-def halved(groups: DataFrame, length: int) -> DataFrame:
-    """Split each group's passages in two by their distance to the anchor, ``low`` to ``high``, and then by content.
+def split(groups: DataFrame, length: int) -> DataFrame:
+    """Split each group's passages in SPLIT parts by their distance to the anchor, ``low`` to ``high``, and then by content.
 
-    Equal passages have equal distances, and all passages of a half have some bytes around the anchor in common, so
+    Equal passages have equal distances, and all passages of a part have some bytes around the anchor in common, so
     these bytes tell the new groups apart. After a few splits a group has one distance and is one passage.
     """
-    middle = F.expr("int(floor((low + high) / 2))")
-    sides = F.explode(F.array(F.struct(F.col("low").alias("low"), middle.alias("high")),
-                              F.struct((middle + 1).alias("low"), F.col("high").alias("high"))))
+    step = F.expr(f"int(ceil((high - low + 1) / {SPLIT}))")
+    sides = F.explode(F.array(*(F.struct((F.col("low") + i * step).alias("low"),
+                                         F.least("high", F.col("low") + (i + 1) * step - 1).alias("high"))
+                                for i in range(SPLIT))))
     parts = (groups.select("group", "key", "first", "n", "back", "known", "data", sides.alias("side"))
              .withColumn("skip", F.expr("greatest(0, back - side.high)"))
              .withColumn("m", F.expr("least(n - 1, back - side.low) - skip + 1")).filter("m > 0")
@@ -230,7 +232,7 @@ def partial_repeats(groups: DataFrame, length: int) -> DataFrame:
         found = here if found is None else found.unionByName(here)
         if not n_large:
             return found
-        parts = stored(halved(groups.join(broadcast_if_small(large, n_large), "group"), length)
+        parts = stored(split(groups.join(broadcast_if_small(large, n_large), "group"), length)
                        .withColumn("whole", F.xxhash64("data", "back")))
         classes = (parts.groupBy("group", "whole").agg(F.count("*").alias("copies"), F.max("known").alias("any"),
                                                        F.min(F.struct("key", "first")).alias("one")))
