@@ -23,10 +23,10 @@ from cartwheel.llm.word_ids import WordMemo
 SPACE = "▁"
 NEVER = np.int64(1) << 40
 #: Texts are coded in runs of about so many characters.
-RUN_CHARS = 2_000_000
+RUN_CHARS = 500_000
 WORD_PARTS = re.compile(rf"{SPACE}*[^\W\d_]+|{SPACE}+|[^{SPACE}a-zA-ZÀ-ÿ]+|.", re.S)
 #: Characters of new words that are indexed at once.
-BATCH_CHARS = 250_000
+BATCH_CHARS = 100_000
 CACHE = 1 << 20
 
 
@@ -115,8 +115,8 @@ class Matcher:
         self.asked = np.full(CACHE, -1, np.int64)
         self.answer = np.zeros(CACHE, bool)
         self.inside = {text[i:i + 2] for text in vocabulary.texts for i in range(len(text) - 1)}
-        self.parts = WordMemo(self.encode, 300_000)
-        self.memo = WordMemo(lambda words: self.parts.ids([self.parts_of(word) for word in words]), 300_000)
+        self.parts = WordMemo(self.encode, 200_000)
+        self.memo = WordMemo(lambda words: self.parts.ids([self.parts_of(word) for word in words]), 200_000)
 
     def parts_of(self, word: str) -> list[str]:
         """Cut a word where no piece holds the two characters at the cut side by side."""
@@ -307,14 +307,17 @@ def tools(name: bytes, vocabulary: Vocabulary) -> tuple[Matcher, Decoder]:
     return MATCHERS[name]
 
 
-def runs(texts: list[str]) -> Iterator[list[str]]:
-    """The texts in runs of about RUN_CHARS characters."""
-    begin, size = 0, 0
-    for i, text in enumerate(texts, 1):
-        size += len(text)
-        if size >= RUN_CHARS or i == len(texts):
-            yield texts[begin:i]
-            begin, size = i, 0
+def runs(texts: pa.Array) -> Iterator[list[str]]:
+    """The texts in runs of about RUN_CHARS characters, one run at a time in memory. Null texts are empty."""
+    run, size = [], 0
+    for text in texts:
+        run.append(text.as_py() or "")
+        size += len(run[-1])
+        if size >= RUN_CHARS:
+            yield run
+            run, size = [], 0
+    if run:
+        yield run
 
 
 def piece_ids(text: Column | str, model: bytes) -> Column:
@@ -329,7 +332,7 @@ def piece_ids(text: Column | str, model: bytes) -> Column:
     def encode(texts: pa.Array) -> pa.Array:
         matcher, decoder = tools(name, vocabulary)
         found, sizes, same = [np.zeros(0, np.int32)], [np.zeros(1, np.int64)], []
-        for run in runs([t or "" for t in texts.to_pylist()]):
+        for run in runs(texts):
             ids, counts = matcher.memo.ids([words_of(t) for t in run])
             same += [decoded == t for decoded, t in zip(decoder.many(ids, counts), run)]
             found.append(ids)
