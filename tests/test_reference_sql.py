@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from cartwheel.operators import (
-    charts, cohorts, customers, geo, graph, itemsets, lines, pairs, rollups, web)
+    charts, cohorts, customers, geo, graph, itemsets, lines, pairs, rollups, shop_reports, web)
 from cartwheel.models import regression, series
 from cartwheel.sources import orders, reports
 from tests.compare import assert_same_rows
@@ -71,6 +71,20 @@ CASES = [
     ("frequent_itemsets", itemsets.frequent_itemsets, itemsets.FREQUENT_ITEMSETS_SQL),
     ("association_rules_all_splits", itemsets.association_rules_all_splits,
      itemsets.ASSOCIATION_RULES_ALL_SPLITS_SQL),
+    ("monthly_refund_share", shop_reports.monthly_refund_share,
+     shop_reports.MONTHLY_REFUND_SHARE_SQL),
+    ("repeat_purchase_interval", shop_reports.repeat_purchase_interval,
+     shop_reports.REPEAT_PURCHASE_INTERVAL_SQL),
+    ("customer_cohort_retention", shop_reports.customer_cohort_retention,
+     shop_reports.CUSTOMER_COHORT_RETENTION_SQL),
+    ("basket_size_distribution", shop_reports.basket_size_distribution,
+     shop_reports.BASKET_SIZE_DISTRIBUTION_SQL),
+    ("category_revenue_share", shop_reports.category_revenue_share,
+     shop_reports.CATEGORY_REVENUE_SHARE_SQL),
+    ("bought_together_from_orders", shop_reports.bought_together_from_orders,
+     shop_reports.BOUGHT_TOGETHER_FROM_ORDERS_SQL),
+    ("association_rules_by_metric", shop_reports.association_rules_by_metric,
+     shop_reports.ASSOCIATION_RULES_BY_METRIC_SQL),
 ]
 
 
