@@ -28,6 +28,8 @@ WORD_PARTS = re.compile(rf"{SPACE}*[^\W\d_]+|{SPACE}+|[^{SPACE}a-zA-ZÀ-ÿ]+|.",
 #: Characters of new words that are indexed at once.
 BATCH_CHARS = 100_000
 CACHE = 1 << 20
+#: Words that a task remembers, and as many parts of words. Fewer take less memory and more time.
+MOST_WORDS = 300_000
 
 
 @dataclass
@@ -105,7 +107,7 @@ class Vocabulary:
 class Matcher:
     """Codes words by a vocabulary."""
 
-    def __init__(self, vocabulary: Vocabulary) -> None:
+    def __init__(self, vocabulary: Vocabulary, most_words: int = MOST_WORDS) -> None:
         self.v = vocabulary
         self.letters = np.unique(np.array([ord(c) for text in vocabulary.texts for c in text], np.uint32))
         self.lengths = np.array([len(text) for text in vocabulary.texts])
@@ -115,8 +117,8 @@ class Matcher:
         self.asked = np.full(CACHE, -1, np.int64)
         self.answer = np.zeros(CACHE, bool)
         self.inside = {text[i:i + 2] for text in vocabulary.texts for i in range(len(text) - 1)}
-        self.parts = WordMemo(self.encode, 200_000)
-        self.memo = WordMemo(lambda words: self.parts.ids([self.parts_of(word) for word in words]), 200_000)
+        self.parts = WordMemo(self.encode, most_words)
+        self.memo = WordMemo(lambda words: self.parts.ids([self.parts_of(word) for word in words]), most_words)
 
     def parts_of(self, word: str) -> list[str]:
         """Cut a word where no piece holds the two characters at the cut side by side."""
@@ -296,15 +298,16 @@ class Decoder:
                 for i in range(len(counts))]
 
 
-MATCHERS: dict[bytes, tuple[Matcher, Decoder]] = {}
+MATCHERS: dict[tuple[bytes, int], tuple[Matcher, Decoder]] = {}
 
 
-def tools(name: bytes, vocabulary: Vocabulary) -> tuple[Matcher, Decoder]:
+def tools(name: bytes, vocabulary: Vocabulary, most_words: int) -> tuple[Matcher, Decoder]:
     """The matcher and decoder of a model; the last ones stay for as long as a Python worker lives, with their memory."""
-    if name not in MATCHERS:
+    key = name, most_words
+    if key not in MATCHERS:
         MATCHERS.clear()
-        MATCHERS[name] = Matcher(vocabulary), Decoder(vocabulary)
-    return MATCHERS[name]
+        MATCHERS[key] = Matcher(vocabulary, most_words), Decoder(vocabulary)
+    return MATCHERS[key]
 
 
 def runs(texts: pa.Array) -> Iterator[list[str]]:
@@ -320,7 +323,7 @@ def runs(texts: pa.Array) -> Iterator[list[str]]:
         yield run
 
 
-def piece_ids(text: Column | str, model: bytes) -> Column:
+def piece_ids(text: Column | str, model: bytes, most_words: int = MOST_WORDS) -> Column:
     """A struct (ids, decoded_same) per text: its ids, and whether decoding them gives the text back.
 
     Whole texts are coded. A null or empty text has no ids. U+2581 in a text is decoded as a blank.
@@ -330,7 +333,7 @@ def piece_ids(text: Column | str, model: bytes) -> Column:
 
     @F.arrow_udf("struct<ids:array<int>,decoded_same:boolean>")
     def encode(texts: pa.Array) -> pa.Array:
-        matcher, decoder = tools(name, vocabulary)
+        matcher, decoder = tools(name, vocabulary, most_words)
         found, sizes, same = [np.zeros(0, np.int32)], [np.zeros(1, np.int64)], []
         for run in runs(texts):
             ids, counts = matcher.memo.ids([words_of(t) for t in run])
