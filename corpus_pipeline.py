@@ -39,9 +39,9 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def piece_encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add the SentencePiece ids of each text."""
+    """Add the SentencePiece ids of each text. Few words are remembered, as executors still hold earlier stages' memory."""
     with open(tokenizer_file("piece_bpe_32k.model"), "rb") as file:
-        coded = pieces.piece_ids("text", file.read())
+        coded = pieces.piece_ids("text", file.read(), most_words=50_000)
     return docs.withColumn("coded", coded).select(*docs.columns, F.col("coded.ids").alias("piece_ids"))
 
 
