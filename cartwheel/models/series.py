@@ -219,11 +219,8 @@ def _odd_at_least(x: float) -> int:
 
 
 def stl_period(n: int) -> int:
-    """Season length used for a series of n months: odd, 3..11, below n."""
-    p = min(11, max(3, (n // 2) | 1))
-    if p % 2 == 0:
-        p += 1
-    return max(3, min(p, n - 1))
+    """Season length for a series of n >= 6 months: half the series, made odd, at most 11."""
+    return min(11, n // 2 | 1)
 
 
 def stl_decompose(y: np.ndarray, period: int, seasonal: int = 7, inner: int = 2,
