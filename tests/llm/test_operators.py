@@ -200,6 +200,28 @@ def test_secrets(spark):
     assert clean[32].t == "a plain line with [secret] in it" and clean[30].t is None
 
 
+def test_secrets_without_digit_or_pattern(spark, docs):
+    # All credentials here are made up for the test.
+    field = secrets.fit_field(docs)
+    for before, secret, after in [("the river ", "QmzKxWvTrPlNbHgFdSaJyCuEoXqZ", " and the town"),
+                                  ("Authorization: Bearer ", "kqzvxwjhtrpmlxdfgbnqzkvw", " of the house"),
+                                  ('passphrase: "', "river town house stadt", '" and the house')]:
+        assert secrets.all_spans(before + secret + after, field) == [(len(before), 3, len(before + secret))]
+    assert not any(secrets.all_spans(r.text or "", field) for r in docs.collect())
+
+
+def test_skipped_tokens_are_outside_in_the_best_tags():
+    r = np.random.default_rng(8)
+    for _ in range(200):
+        field = secrets.Field(np.zeros((secrets.FEATURES, 3)), r.normal(size=(3, 3)), np.zeros(0))
+        here, fresh = r.normal(size=(30, 3)) + [2, 0, 0], r.random(30) < 0.2
+        fresh[0], found = True, [0] * 30
+        for first, tags in field.secret_runs(here, fresh):
+            found[first:first + len(tags)] = tags
+        cuts = [*np.flatnonzero(fresh), 30]
+        assert found == [tag for a, b in zip(cuts, cuts[1:]) for tag in field.decode(here[a:b])]
+
+
 def test_token_files(spark, docs):
     path, name = new_folder(spark), tokenizer_path("word_bpe_49k.json")
     token_files.write_token_files(docs, path, name, end_id=2, files=3)
