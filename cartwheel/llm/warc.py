@@ -119,8 +119,10 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
             .select("value", F.col("_metadata.file_path").alias("file"),
                     F.struct(F.col("_metadata.file_block_start").alias("block"),
                              F.monotonically_increasing_id().alias("row")).alias("place")))
-    seen = stored(parsed(scan).select("file", "place", "declared", F.octet_length("value").cast("long").alias("bytes"),
-                                      *RECORD))
+    # The text is kept too: places are numbered anew by every scan, so they only hold within this table.
+    texts = stored(parsed(scan).select("file", "place", "declared", F.octet_length("value").cast("long").alias("bytes"),
+                                       *RECORD, "value"))
+    seen = texts.drop("value")
     order = Window.partitionBy("file").orderBy("place")
     size = F.col("bytes") + len(MAGIC)
     whole = F.coalesce(F.col("bytes") == F.col("declared"), F.lit(False))
@@ -134,7 +136,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     broken = records.filter("not whole").select("file", "at", "declared")
     if broken.isEmpty():
         return records.filter("whole").select(*RECORD)
-    # Payloads that hold the magic line lie in several pieces: read those again and put them together.
+    # Payloads that hold the magic line lie in several pieces: put those together.
     owner = F.last(F.when(F.col("begins"), F.col("at")), ignorenulls=True).over(Window.partitionBy("file").orderBy("at"))
     owned = (pieces.select("file", "place", "at")
              .join(records.select("file", "at", F.lit(True).alias("begins"), "declared"), ["file", "at"], "left")
@@ -142,7 +144,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
              .join(broken.withColumnRenamed("at", "owner"), ["file", "owner"])
              .filter(F.col("at") < F.col("owner") + F.col("declared")))
     owned = stored(owned)
-    joined = (scan.join(broadcast_if_small(owned, owned.count()), ["file", "place"])
+    joined = (texts.select("file", "place", "value").join(broadcast_if_small(owned, owned.count()), ["file", "place"])
               .groupBy("file", "owner", "declared")
               .agg(F.sort_array(F.collect_list(F.struct("at", "value"))).alias("parts"))
               .select(F.array_join("parts.value", MAGIC).alias("value"), F.col("declared").alias("expected"))

@@ -19,7 +19,7 @@ from tokenizers import Tokenizer
 
 from cartwheel.llm import (
     language, mixing, pieces, prefix_forest, rans, secrets, simhash, suffix_dedup, threshold_search, token_files, warc)
-from cartwheel.llm.common import new_folder
+from cartwheel.llm.common import new_folder, stored
 
 DOCS = "doc_id long, text string, lang string, source string, code long"  # code clashes with an operator's own column
 EN, DE = "the house and the river of that town ", "das haus und der fluss einer stadt nicht "
@@ -69,6 +69,23 @@ def test_archives(spark):
         assert (got[i].record_type, got[i].refers_to) == (("response", None) if i == largest else ("revisit", largest))
 
 
+def test_archives_keep_split_payloads_when_files_are_packed_anew(spark, monkeypatch):
+    pages = spark.createDataFrame([(i, None, f"{i} WARC/1.1\r\n {i}") for i in range(40)], "page_id long, url string, html string")
+    path, packing = new_folder(spark), "spark.sql.files.minPartitionNum"
+    warc.write_archives(pages.repartition(6), path)
+    calls = iter(range(100))
+
+    def stored_and_repacked(df):
+        spark.conf.set(packing, "100" if next(calls) == 0 else "1")
+        return stored(df)
+
+    monkeypatch.setattr(warc, "stored", stored_and_repacked)
+    try:
+        assert sorted(r.page_id for r in warc.read_archives(spark, path).collect()) == list(range(40))
+    finally:
+        spark.conf.unset(packing)
+
+
 @pytest.fixture(scope="module")
 def vectors(spark):
     r = np.random.default_rng(2)
