@@ -18,12 +18,15 @@ def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near copies, keep the document with the smallest doc_id."""
-    first = F.col("doc_id").eqNullSafe(F.col("component_id"))
-    copies = stored(simhash.simhash_groups(docs).groupBy("doc_id").agg(F.max(first).alias("stays"), F.count("*").alias("n")))
-    gone = copies.filter(~F.col("stays")).select(F.col("doc_id").alias("gone"))
-    left = docs.join(broadcast_if_small(gone, gone.count()), F.col("doc_id").eqNullSafe(F.col("gone")), "left_anti")
-    repeated = copies.filter("n > 1 and stays").select("doc_id")
+    """Of each group of near copies, keep one row: the smallest doc_id, and of its texts the one with the smallest hash."""
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_hash"))
+    groups = simhash.simhash_groups(docs.select(row.alias("row"), "text"), "row").withColumnRenamed("doc_id", "row")
+    first = F.col("row").eqNullSafe(F.col("component_id"))
+    copies = stored(groups.groupBy("row").agg(F.max(first).alias("stays"), F.count("*").alias("n")))
+    gone = copies.filter(~F.col("stays")).select(F.col("row.doc_id").alias("gone"), F.col("row.text_hash").alias("gone_hash"))
+    same = F.col("doc_id").eqNullSafe(F.col("gone")) & (F.xxhash64("text") == F.col("gone_hash"))
+    left = docs.join(broadcast_if_small(gone, gone.count()), same, "left_anti")
+    repeated = copies.filter("n > 1 and stays")
     return left if repeated.isEmpty() else left.dropDuplicates(["doc_id", "text"])
 
 

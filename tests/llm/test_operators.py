@@ -17,6 +17,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from cartwheel.llm import (
     language, mixing, pieces, prefix_forest, rans, secrets, simhash, suffix_dedup, threshold_search, token_files, warc)
 from cartwheel.llm.common import new_folder, stored
@@ -180,6 +181,13 @@ def test_near_links_connect_all_close_codes(spark):
     assert (got == expected).all()
 
 
+def test_one_row_of_each_group_stays(spark):
+    en, de = EN * 3, DE * 3
+    rows = [(1, en), (1, en.upper()), (1, en), (2, en.title()), (1, de), (None, de.upper()), (None, "x y"), (None, "X Y")]
+    left = corpus_pipeline.one_of_each_group(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted((str(r.doc_id), r.text.lower()) for r in left) == [("1", de), ("1", en), ("None", "x y")]
+
+
 def test_mix(spark, docs):
     plan = mixing.Plan(block_words=4, shard_blocks=8)
     rows = mixing.mix_report(docs, plan).collect()
