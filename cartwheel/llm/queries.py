@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.llm import (
-    language, mixing, pieces, prefix_forest, secrets, simhash, suffix_dedup, threshold_search, token_files, warc)
+    byte_pairs, hard_negatives, language, lexical_search, mixing, pieces, prefix_forest, secrets, simhash, suffix_dedup,
+    threshold_search, token_files, warc)
 from cartwheel.llm.common import new_folder
 from cartwheel.sources.tables import read_any
 
@@ -81,3 +82,25 @@ def piece_encodings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_passage_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document without passages of 400 bytes that occur more than once."""
     return suffix_dedup.without_repeats(read_any(spark, tables_dir, "documents")).drop("kept")
+
+
+def mined_hard_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hard negatives for every hundredth vector. A seventh of the rows first get the next label, as label noise."""
+    rows = read_any(spark, tables_dir, "embeddings")
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.hard_negatives(rows.withColumn("label", label), F.col("vec_id") % 100 == 0)
+
+
+def byte_pair_encodings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Byte-pair ids of every document, as digests, and the digest of what they decode to."""
+    ranks = byte_pairs.read_ranks(tokenizer_file("byte_bpe_50k.tiktoken"))
+    coded = read_any(spark, tables_dir, "documents").select("doc_id", byte_pairs.byte_pair_ids("text", ranks).alias("ids"))
+    coded = coded.select("doc_id", "ids", byte_pairs.decoded_bytes("ids", ranks).alias("decoded"))
+    return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+                        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fifty documents that match each benchmark item best by its words."""
+    return lexical_search.best_documents(read_any(spark, tables_dir, "documents"), read_any(spark, tables_dir, "benchmark"))
