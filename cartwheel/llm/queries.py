@@ -80,8 +80,9 @@ def piece_encodings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def repeated_passage_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """What is left of every document without passages of 400 bytes that occur more than once."""
-    return suffix_dedup.without_repeats(read_any(spark, tables_dir, "documents")).drop("kept")
+    """What is left of every document without passages of 400 bytes that occur more than once, as text and in figures."""
+    left = suffix_dedup.without_repeats(read_any(spark, tables_dir, "documents"))
+    return left.withColumn("kept", F.col("kept").cast("string")).withColumnRenamed("kept", "text")
 
 
 def mined_hard_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:

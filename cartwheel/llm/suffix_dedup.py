@@ -2,12 +2,14 @@
 
 A passage of LENGTH bytes holds, among its strings of ANCHOR bytes, one with the smallest hash: its anchor. Equal
 passages have equal anchors, so only passages around anchors that occur again need sorting. Stretches that repeat
-whole are told by a fingerprint; where a repeat begins or ends, a suffix array says which passages are equal.
+whole are told by a cryptographic digest of their bytes; where a repeat begins or ends, a suffix array says which
+passages are equal.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -51,8 +53,8 @@ def mixed(x: np.ndarray) -> np.ndarray:
 def stretches(text: np.ndarray, powers: Powers, length: int, anchor: int) -> tuple[np.ndarray, ...]:
     """Cut the passage starts of a text into stretches with one anchor each.
 
-    Returns each stretch's anchor hash, fingerprint of all its bytes, first passage start, number of starts, and
-    the distance from its first start to the anchor.
+    Returns each stretch's anchor hash, digest of all its bytes, first passage start, number of starts, and the
+    distance from its first start to the anchor. Anchor hashes only bring stretches together; digests tell them apart.
     """
     starts = len(text) - length + 1
     up, down = powers.to(len(text) + 1)
@@ -72,9 +74,9 @@ def stretches(text: np.ndarray, powers: Powers, length: int, anchor: int) -> tup
     first = first if len(first) and first[0] == 0 else np.append(0, first)
     count = np.diff(np.append(first, starts))
     at = (least[first] & low).astype(np.int64)
-    end = first + count + length - 1
-    whole = mixed((sums[end] - sums[first]) * down[first] + count.astype(np.uint64) * LETTERS[at - first & 255])
-    return grams[at], whole, first, count, at - first
+    data, ends = memoryview(text), first + count + length - 1
+    whole = [blake2b(data[a:b], digest_size=16).digest() for a, b in zip(first.tolist(), ends.tolist())]
+    return grams[at], np.array(whole, "S16").view("V16"), first, count, at - first
 
 
 def anchored(docs: DataFrame, length: int, anchor: int) -> DataFrame:
@@ -92,11 +94,11 @@ def anchored(docs: DataFrame, length: int, anchor: int) -> DataFrame:
             if found:
                 a, w, first, n, back = (np.concatenate(x) for x in zip(*found))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(a.view(np.int64)), pa.array(w.view(np.int64)), batch["key"].take(pa.array(np.concatenate(rows))),
+                    [pa.array(a.view(np.int64)), pa.array(w.tolist(), pa.binary()), batch["key"].take(pa.array(np.concatenate(rows))),
                      pa.array(first.astype(np.int32)), pa.array(n.astype(np.int32)), pa.array(back.astype(np.int32))],
                     ["anchor", "whole", "key", "first", "n", "back"])
 
-    return docs.select("key", "data").mapInArrow(cut, "anchor long, whole long, key binary, first int, n int, back int")
+    return docs.select("key", "data").mapInArrow(cut, "anchor long, whole binary, key binary, first int, n int, back int")
 
 
 def suffix_order(text: np.ndarray, depth: int) -> np.ndarray:
@@ -233,7 +235,7 @@ def partial_repeats(groups: DataFrame, length: int) -> DataFrame:
         if not n_large:
             return found
         parts = stored(split(groups.join(broadcast_if_small(large, n_large), "group"), length)
-                       .withColumn("whole", F.xxhash64("data", "back")))
+                       .withColumn("whole", F.sha2(F.concat("data", F.col("back").cast("string").cast("binary")), 256)))
         classes = (parts.groupBy("group", "whole").agg(F.count("*").alias("copies"), F.max("known").alias("any"),
                                                        F.min(F.struct("key", "first")).alias("one")))
         spread = classes.groupBy("group").agg(F.count("*").alias("classes"))
@@ -277,7 +279,7 @@ def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     empty. Rows that repeat a text of ``length`` bytes or more lose all of it.
     """
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).cast("binary").alias("data"))
-    rows = rows.withColumn("key", F.unhex(F.md5("data")))
+    rows = rows.withColumn("key", F.substring(F.unhex(F.sha2("data", 256)), 1, 16))
     spans = (repeated_passages(rows.select("key", "data"), length).groupBy("key")
              .agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans")))
     spans = stored(spans)

@@ -71,6 +71,7 @@ def parsed(pieces: DataFrame) -> DataFrame:
     return (pieces.withColumn("head", F.substring_index("value", BREAK, 1))
             .withColumn("begin", F.octet_length("head") + len(BREAK))
             .withColumn("length", header(head, "Content-Length").try_cast("int"))
+            .withColumn("length", F.when(F.col("length") >= 0, F.col("length")))  # so every record leads forward
             .withColumn("declared", F.col("begin").cast("long") + F.col("length") + len(BREAK))
             .withColumn("record_type", kind)
             .withColumn("body", F.substring(F.col("value").cast("binary"), F.col("begin") + 1, F.col("length")))

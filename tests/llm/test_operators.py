@@ -55,7 +55,10 @@ def test_language(spark, docs):
 
 def test_archives(spark):
     fake = "WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:page:77>\r\nContent-Length: 0\r\n\r\n\r\n\r\n"
-    html = {1: "a", 2: "a", 3: None, 4: "", 5: f"x{fake}y", 6: fake * 3, 7: "ü" * 9, 8: fake[10:], 9: "WARC/1.1\r\n", 10: "a"}
+    html = {1: "a", 2: "a", 3: None, 4: "", 5: f"x{fake}y", 6: fake * 3, 7: "ü" * 9, 8: fake[10:], 9: "WARC/1.1\r\n", 10: "a",
+            # Made-up records whose lengths lead to themselves, backwards and nowhere.
+            11: "WARC/1.1\r\nContent-Length: -37\r\n\r\n", 12: "x" * 500 + "WARC/1.1\r\nContent-Length: -400\r\n\r\n",
+            13: "WARC/1.1\r\nContent-Length: 99999999999\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n\r\n\r\n"}
     pages = spark.createDataFrame([(i, None if i == 1 else f"http://x/{i}", h) for i, h in html.items()],
                                   "page_id long, url string, html string").coalesce(1)
     path = new_folder(spark)
@@ -144,6 +147,23 @@ def test_repeats_are_removed(spark, monkeypatch, sort_bytes):
         assert got[n].kept == kept and got[n].kept_sha256 == hashlib.sha256(kept).hexdigest()
 
 
+def test_texts_that_collide_in_the_anchor_hash_stay(spark):
+    """Thue-Morse sequences and their complements agree in every polynomial hash modulo a power of two."""
+    bits = [bin(i).count("1") % 2 for i in range(256)]
+    a, b = ("".join(pair[x] for x in bits) for pair in ("dc", "cd"))
+    power = suffix_dedup.Powers()
+    r = random.Random(1)
+    while True:  # the middle must hold the smallest hash, so that both texts have the same anchor
+        middle = "".join(r.choice("efghijklmnop") for _ in range(128))
+        texts = ["0123456789abcdef" + x + middle + y + "0123456789abcdef" for x, y in ((a, b), (b, a))]
+        cuts = [suffix_dedup.stretches(np.frombuffer(t.encode(), np.uint8), power, 400, 128) for t in texts]
+        if all((c[2] + c[4] == 272).all() for c in cuts):
+            break
+    assert (cuts[0][0] == cuts[1][0]).all() and (cuts[0][1] != cuts[1][1]).any()
+    got = suffix_dedup.without_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert [r.n_removed for r in got] == [0, 0]
+
+
 def test_two_stage_order():
     text = np.frombuffer(b"mississippi_mmmiiissss_banana", np.uint8)
     data = text.tobytes()
