@@ -69,6 +69,11 @@ def student_t_two_sided_p(t: float, df: float) -> float:
     return regularized_beta(df / 2.0, 0.5, df / (df + t * t))
 
 
+def f_upper_tail(f: float, df1: float, df2: float) -> float:
+    """P(X > f) for the F distribution with ``df1`` and ``df2`` degrees of freedom."""
+    return regularized_beta(df2 / 2.0, df1 / 2.0, df2 / (df2 + df1 * f)) if f > 0 else 1.0
+
+
 def student_t_quantile(p: float, df: float) -> float:
     """Quantile of Student's t (bisection on the two-sided tail), p in (0, 1)."""
     if p == 0.5:

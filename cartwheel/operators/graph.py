@@ -5,12 +5,12 @@ edge weight is a *length* for shortest paths, so products bought together
 often count as far apart (that is how the centrality has always been read
 in this shop's reports).
 
-Betweenness uses Brandes' algorithm with Dijkstra searches. The graph is a
-product-level graph, bounded by the catalog, so its adjacency is shipped to
-the tasks once as a broadcast variable after its size is checked; the
-single-source searches, which are the real work (one per node), run in
-parallel across Spark tasks and their dependency sums are added up with a
-grouped aggregation.
+Betweenness uses Brandes' algorithm with Dijkstra searches. The graph has one
+node per product, so its adjacency is mostly small. It is shipped to the tasks
+once as a broadcast variable after its size is checked; the single-source
+searches, which are the real work (one per node), run in parallel across Spark
+tasks and their dependency sums are added up with a grouped aggregation. A
+larger graph stays in DataFrames, and its paths are found by repeated joins.
 """
 
 from __future__ import annotations
@@ -24,10 +24,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.operators.common import rank_top
+from cartwheel.operators.shortest_paths import all_dependencies
 from cartwheel.operators.pairs import PRODUCTS_SQL, load_products, pair_counts
 from cartwheel.sources.tables import read_table
 
-# Adjacency shipped to tasks is refused beyond this many undirected edges.
+# With more undirected edges than this, paths are found by joins instead.
 MAX_BROADCAST_EDGES = 5_000_000
 
 
@@ -126,8 +127,11 @@ def betweenness(spark: SparkSession, edges: DataFrame) -> DataFrame:
     """
     n_edges = edges.count()
     if n_edges > MAX_BROADCAST_EDGES:
-        raise ValueError(f"co-purchase graph has {n_edges} edges; the adjacency broadcast "
-                         f"is limited to {MAX_BROADCAST_EDGES}")
+        links = edges.select(F.col("product_a_id").alias("a"), F.col("product_b_id").alias("b"), "weight")
+        sums = all_dependencies(links)
+        n = sums.count()
+        scale = 1.0 / ((n - 1) * (n - 2)) if n > 2 else 0.0
+        return sums.select(F.col("node").alias("product_id"), (F.col("dependency") * scale).alias("betweenness"))
     edge_pdf = edges.select("product_a_id", "product_b_id", "weight").toPandas()
     node_ids = np.unique(np.concatenate([edge_pdf["product_a_id"].to_numpy(),
                                          edge_pdf["product_b_id"].to_numpy()]))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -51,6 +52,11 @@ def apply_checkpoint_dir(spark: SparkSession) -> str | None:
     return None
 
 
+def new_workspace(spark: SparkSession, name: str) -> str:
+    """A fresh path for a job's own tables inside the shared checkpoint folder; nothing exists there yet."""
+    return f"{require_checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
 def require_checkpoint_dir(spark: SparkSession) -> str:
     """Return the checkpoint folder, failing clearly when none is configured.
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from cartwheel.functions.parsing import (
     ITEM_LINE_PATTERN, LINE_BREAK_PATTERN, clean_postcode, completed_flag, customer_key,
     order_time, plain_decimal)
+from cartwheel.session import new_workspace
 from cartwheel.sources.tables import read_table
 
 CURRENT_ORDER_COLUMNS = [
@@ -143,8 +144,9 @@ def ingest_quarantine(raw: DataFrame) -> DataFrame:
 
 
 def order_export_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The current-orders table: one typed row per order, latest version."""
-    return load_current_orders(spark, tables_dir).select(*CURRENT_ORDER_COLUMNS)
+    """Write the current-orders table, one typed row per order, and the quarantine copy; return the first as written."""
+    written = write_current_orders(spark, tables_dir, new_workspace(spark, "order-ingest"))
+    return spark.read.parquet(written["current_orders"])
 
 
 def write_current_orders(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[str, str]:
@@ -163,6 +165,8 @@ def write_current_orders(spark: SparkSession, tables_dir: str, out_dir: str) ->
 
 
 def order_quarantine_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the failing rows with their reasons, and count the rows per reason."""
+    write_quarantine(spark, tables_dir, new_workspace(spark, "order-quality"))
     return quarantine_report(read_table(spark, tables_dir, "order_export"))
 
 

@@ -126,8 +126,8 @@ def test_bootstrap_interval_is_stable_and_covers_mean(spark):
     rng = np.random.default_rng(2)
     rows = [(1000 + i, float(v)) for i, v in enumerate(rng.gamma(2.0, 40.0, 400))]
     df = spark.createDataFrame(rows, "order_id bigint, net double").repartition(5)
-    first = hypothesis.bootstrap_mean_ci(spark, df, "order_id", "net", replicates=999).collect()[0]
-    again = hypothesis.bootstrap_mean_ci(spark, df.repartition(3), "order_id", "net",
+    first = hypothesis.bootstrap_mean_ci(spark, df, "net", replicates=999).collect()[0]
+    again = hypothesis.bootstrap_mean_ci(spark, df.repartition(3), "net",
                                          replicates=999).collect()[0]
     mean = np.mean([v for _, v in rows])
     assert first["point"] == pytest.approx(mean)
