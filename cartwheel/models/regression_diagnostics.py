@@ -14,12 +14,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartwheel.models.distributions import f_upper_tail, student_t_quantile, student_t_two_sided_p
-from cartwheel.models.regression import FEATURES, TERMS, gram, least_absolute_deviation, linear_combination, regression_frame
+from cartwheel.models.regression import (
+    FEATURES, MIN_ORDERS, TERMS, gram, least_absolute_deviation, linear_combination, regression_frame)
 from cartwheel.session import require_checkpoint_dir
 from cartwheel.sources.orders import load_current_orders
 
-#: Below this number of orders no statistics are given.
-MIN_ORDERS = 40
 #: Values that may be sorted at once.
 FEW_VALUES = 100_000
 

@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import itertools
+import tempfile
 
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 
-from cartwheel.models import hypothesis, iforest, linkage, nmf, regression, series
+from cartwheel.models import factors, hypothesis, iforest, linkage, nmf, regression, series
+from cartwheel.operators.customers import load_transactions
+from cartwheel.sources.tables import SHOP_TABLES, table_path
 
 
 def _naive_linkage(points: np.ndarray, method: str) -> list[float]:
@@ -188,3 +192,35 @@ def test_isolation_forest_flags_the_planted_outliers(spark):
     assert {"o380", "o381", "o382"} <= set(flagged["order_id"])
     assert abs(len(flagged) - 0.05 * len(pdf)) <= 2
     assert scored["_score"].between(-1.0, 0.0).all()
+
+
+@pytest.mark.parametrize("n_rows", [0, 3])
+def test_models_of_tiny_tables_have_no_rows(spark, small_dir, n_rows):
+    folder = tempfile.mkdtemp(prefix="tiny-")
+    for name in SHOP_TABLES:
+        pq.write_table(pq.read_table(table_path(small_dir, name)).slice(0, n_rows), table_path(folder, name))
+    for query in (factors.customer_pca_variance, factors.rfm_gmm_segments, factors.lda_customer_personas,
+                  linkage.customer_ward_linkage, linkage.postcode_average_linkage, iforest.order_anomaly_isolation,
+                  regression.ols_net_regression, regression.median_net_regression, regression.elastic_net_cv_query,
+                  hypothesis.bootstrap_mean_net_ci, hypothesis.mannwhitney_top_states):
+        assert query(spark, folder).count() == 0, query.__name__
+
+
+def test_pca_variance_matches_numpy(spark, small_dir):
+    tx = load_transactions(spark, small_dir)
+    x = np.stack([row.features.toArray() for row in factors.standardized_month_matrix(tx).collect()])
+    values = np.sort(np.linalg.eigvalsh(np.cov(x.T)))[::-1]
+    got = factors.pca_variance(spark, tx).toPandas()
+    np.testing.assert_allclose(got["variance_ratio"], (values / values.sum())[:len(got)], rtol=1e-6)
+
+
+def test_personas_cover_every_customer_and_product(spark):
+    # Two made-up tastes: half of the customers buy only garden goods, half only books.
+    rows = [(f"c{i}", f"{'garden' if i % 2 else 'book'} {j}", 3) for i in range(40) for j in range(i % 3, 8)]
+    got = factors.lda_personas(spark, spark.createDataFrame(rows, "customer_id string, product_name string, quantity long"),
+                               max_topics=2).toPandas()
+    topics = got[got["kind"] == "customer_topic"].pivot(index="customer_id", columns="topic", values="weight")
+    np.testing.assert_allclose(topics.sum(axis=1), 1.0)
+    assert len(topics) == 40 and topics.notna().all(axis=None)
+    products = got[got["kind"] == "topic_product"]
+    assert len(products) == 16 * 2 == len(products[["product_name", "topic"]].drop_duplicates())
