@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import pyarrow as pa
+import regex
 import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,7 +22,7 @@ MIN_MARGIN = 0.001
 
 UNKNOWN = "und"
 PREDICTION = pa.struct([("lang", pa.string()), ("score", pa.float64()), ("accepted", pa.bool_())])
-LETTER = re.compile(r"[^\W\d_]")
+LETTER = regex.compile(r"\p{L}")
 MATCHING = dict(window_log=17, hash_log=16, chain_log=16, search_log=4, target_length=16, min_match=4,
                 strategy=zstandard.STRATEGY_LAZY, write_content_size=False, write_dict_id=False)
 

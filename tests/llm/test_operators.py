@@ -208,6 +208,25 @@ def test_one_row_of_each_group_stays(spark):
     assert sorted((str(r.doc_id), r.text.lower()) for r in left) == [("1", de), ("1", en), ("None", "x y")]
 
 
+def test_stages_keep_extra_columns_with_any_name(spark, docs):
+    extra = ["gone", "gone_hash", "coded", "piece_ids", "row", "h", "block", "p"]
+    table = stored(docs.select("*", *[F.lit(7).alias(name) for name in extra]))
+    for name, stage in corpus_pipeline.STAGES:
+        left = stored(stage(spark, table, ""))
+        assert left.columns == table.columns, name
+        wrong = [c for c in extra if c != "piece_ids" and left.filter(F.col(c) != 7).count()]
+        assert not wrong and left.count() > 0, name
+    assert left.filter("text is null").select(F.size("piece_ids")).first()[0] == 0
+    assert corpus_pipeline.one_of_each_group(spark, table.limit(0), "").count() == 0
+
+
+def test_only_letters_count_as_letters(spark):
+    texts = ["½ ² ① 12", "ª", "日", "_-_"]
+    frame = spark.createDataFrame([(t,) for t in texts], "text string")
+    found = frame.select(language.predict_language("text", {"en": EN.encode(), "de": DE.encode()})["lang"]).collect()
+    assert [row[0] == "und" for row in found] == [True, False, False, True]
+
+
 def test_mix(spark, docs):
     plan = mixing.Plan(block_words=4, shard_blocks=8)
     rows = mixing.mix_report(docs, plan).collect()
