@@ -24,28 +24,34 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     first = F.col("row").eqNullSafe(F.col("component_id"))
     copies = stored(groups.groupBy("row").agg(F.max(first).alias("stays"), F.count("*").alias("n")))
     gone = copies.filter(~F.col("stays")).select(F.col("row.doc_id").alias("gone"), F.col("row.text_hash").alias("gone_hash"))
-    same = F.col("doc_id").eqNullSafe(F.col("gone")) & (F.xxhash64("text") == F.col("gone_hash"))
+    same = docs["doc_id"].eqNullSafe(gone["gone"]) & (F.xxhash64(docs["text"]) == gone["gone_hash"])
     left = docs.join(broadcast_if_small(gone, gone.count()), same, "left_anti")
     repeated = copies.filter("n > 1 and stays")
     return left if repeated.isEmpty() else left.dropDuplicates(["doc_id", "text"])
 
 
 def hidden_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every secret by a mark; all documents stay."""
+    """Replace every secret by a mark; all documents stay. Null and empty texts stay as they are."""
     clean = docs.withColumn("text", secrets.without_secrets("text", secrets.fit_field(docs)))
     return clean.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw the documents' words from their sources by weight; a document may come twice, or in part."""
+    """Draw the documents' words from their sources by weight; a document may come twice, or in part.
+
+    Null and empty texts hold no words, so no mix takes them.
+    """
     return mixing.mixed_documents(docs)
 
 
 def piece_encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add the SentencePiece ids of each text. Few words are remembered, as executors still hold earlier stages' memory."""
+    """Add the SentencePiece ids of each text as piece_ids, in place of a column of that name; null texts have none.
+
+    Few words are remembered, as executors still hold earlier stages' memory.
+    """
     with open(tokenizer_file("piece_bpe_32k.model"), "rb") as file:
         coded = pieces.piece_ids("text", file.read(), most_words=50_000)
-    return docs.withColumn("coded", coded).select(*docs.columns, F.col("coded.ids").alias("piece_ids"))
+    return docs.withColumn("piece_ids", coded["ids"])
 
 
 STAGES = [
