@@ -165,19 +165,37 @@ def test_kernel_changepoints_match_exhaustive_search():
     assert total(got) == pytest.approx(best)
 
 
-def test_nmf_stays_nonnegative_and_loss_falls():
+def test_nmf_is_as_close_as_dense_multiplicative_updates(spark):
     rng = np.random.default_rng(4)
-    n = 12
+    n, k = 12, 4
     dense = np.triu(rng.poisson(3.0, (n, n)) * (rng.random((n, n)) < 0.4), 1)
     dense = dense + dense.T + np.diag(rng.integers(1, 9, n))
-    rows, cols = np.nonzero(dense)
-    w, h, losses = nmf.factorize(np.arange(n), rows, cols, dense[rows, cols].astype(float),
-                                 max_components=4, iterations=200)
-    assert w.shape == (n, 4) and h.shape == (4, n)
-    assert (w >= 0).all() and (h >= 0).all()
-    assert all(b <= a * (1 + 1e-9) for a, b in zip(losses, losses[1:]))
+    cells = [(int(i), int(j), float(dense[i, j])) for i, j in zip(*np.nonzero(dense))]
+    w_side, h_side, error = nmf.factorize(spark.createDataFrame(cells, "i long, j long, value double"),
+                                          spark.range(n).withColumnRenamed("id", "product_id"), k, tolerance=1e-4)
+    w, h = (np.stack(side.rows.orderBy("product_id").toPandas()["f"]) for side in (w_side, h_side))
+    assert w.shape == h.shape == (n, k) and (w >= 0).all() and (h >= 0).all()
     v = np.maximum(dense, 1e-6) / dense.max()
-    assert losses[-1] == pytest.approx(((v - w @ h) ** 2).sum(), rel=1e-6)
+    assert error == pytest.approx(((v - w @ h.T) ** 2).sum(), rel=1e-6)
+
+    def multiplicative() -> float:
+        a, b = rng.random((n, k)), rng.random((k, n))
+        for _ in range(400):
+            b *= a.T @ v / np.maximum(a.T @ a @ b, 1e-12)
+            a *= v @ b.T / np.maximum(a @ b @ b.T, 1e-12)
+        return ((v - a @ b) ** 2).sum()
+
+    assert error <= np.median([multiplicative() for _ in range(9)]) * 1.02
+
+
+def test_nmf_finds_groups_of_products_bought_together(spark):
+    # Made-up catalog: two groups whose products are only bought with each other, and one product nobody buys.
+    cells = [(i, j, 5.0 if i < 4 else 3.0) for i in range(8) for j in range(8) if (i < 4) == (j < 4)]
+    got = nmf.product_factors(spark.createDataFrame(cells, "i long, j long, value double"),
+                              spark.range(9).withColumnRenamed("id", "product_id"), 2).toPandas()
+    loading = got.pivot(index="product_id", columns="factor", values="loading").to_numpy()
+    assert loading[:4, 0].min() > 0.9 and loading[4:, 0].max() < 0.01
+    assert loading[4:8, 1].min() > 0.7 and loading[[0, 1, 2, 3, 8], 1].max() < 0.01
 
 
 def test_isolation_forest_flags_the_planted_outliers(spark):
@@ -202,7 +220,8 @@ def test_models_of_tiny_tables_have_no_rows(spark, small_dir, n_rows):
     for query in (factors.customer_pca_variance, factors.rfm_gmm_segments, factors.lda_customer_personas,
                   linkage.customer_ward_linkage, linkage.postcode_average_linkage, iforest.order_anomaly_isolation,
                   regression.ols_net_regression, regression.median_net_regression, regression.elastic_net_cv_query,
-                  hypothesis.bootstrap_mean_net_ci, hypothesis.mannwhitney_top_states):
+                  hypothesis.bootstrap_mean_net_ci, hypothesis.mannwhitney_top_states) + (
+                      (nmf.nmf_product_factors, nmf.nmf_top_products) if n_rows == 0 else ()):
         assert query(spark, folder).count() == 0, query.__name__
 
 
