@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from cartwheel.operators import (
-    charts, cohorts, customers, geo, graph, itemsets, lines, pairs, rollups, shop_reports, web)
+    charts, cohorts, customers, geo, graph, itemsets, lines, pairs, rollups, shop_planning, shop_reports, web)
 from cartwheel.models import regression, series
 from cartwheel.sources import orders, reports
 from tests.compare import assert_same_rows
@@ -85,6 +85,11 @@ CASES = [
      shop_reports.BOUGHT_TOGETHER_FROM_ORDERS_SQL),
     ("association_rules_by_metric", shop_reports.association_rules_by_metric,
      shop_reports.ASSOCIATION_RULES_BY_METRIC_SQL),
+    ("stock_reorder_list", shop_planning.stock_reorder_list, shop_planning.STOCK_REORDER_LIST_SQL),
+    ("revenue_restatements", shop_planning.revenue_restatements, shop_planning.REVENUE_RESTATEMENTS_SQL),
+    ("product_recommendations", shop_planning.product_recommendations,
+     shop_planning.PRODUCT_RECOMMENDATIONS_SQL),
+    ("store_report", shop_planning.store_report, shop_planning.STORE_REPORT_SQL),
 ]
 
 
