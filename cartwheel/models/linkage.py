@@ -1,43 +1,19 @@
-"""Agglomerative clustering: average linkage per store, Ward linkage over customers.
+"""Agglomerative clustering by nearest-neighbour chains, and average linkage of postcodes per store.
 
-Both linkages are *reducible*, so merging every pair of reciprocal nearest
-neighbours at once gives the same merge heights as merging one pair at a
-time (the nearest-neighbour-chain argument). That makes Ward over many
-customers distributable:
-
-* clusters live in a DataFrame (id, size, centroid), checkpointed per round;
-* each round the active clusters are hashed into blocks of bounded size,
-  every block is paired with every other block by a shuffle (a block is
-  replicated once per partner, no driver collect, no broadcast), and a
-  task finds, for each cluster of its block pair, the nearest cluster of
-  the other block under the Ward distance;
-* a grouped min gives each cluster's nearest neighbour; reciprocal pairs
-  merge (centroids and sizes combine exactly), the merge heights are kept.
-
-Once the active clusters fit in one block the remaining merges are finished
-by a nearest-neighbour chain inside one task, whose input is bounded by the
-block size rather than by the data. Per-store average linkage works on a
-store's postcode rows, which are at most a few hundred, in one task per store.
+A store's postcode rows are at most a few hundred, so each store is clustered in one task. Clustering of all
+customers, which no task could hold, is in ``ward``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cartwheel.functions.parsing import log1p_clipped, plain_decimal_or_zero
-from cartwheel.models.factors import standardized_pca_scores
 from cartwheel.operators.common import empty_frame
-from cartwheel.operators.customers import load_transactions
-from cartwheel.session import require_checkpoint_dir
 from cartwheel.sources.tables import COHORT_MEASURES, read_table
 
-MERGE_SCHEMA = "height double, size bigint"
-
 
 def nn_chain(dist: np.ndarray, sizes: np.ndarray, method: str) -> list[tuple[float, int]]:
     """Merge heights and sizes of an agglomerative clustering (nearest-neighbour chain).
@@ -129,135 +105,3 @@ def average_linkage_per_store(features: DataFrame, min_rows: int = 15) -> DataFr
 
 def postcode_average_linkage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return average_linkage_per_store(postcode_features(read_table(spark, tables_dir, "postcode_cohorts")))
-
-
-# ---------------------------------------------------------------------------
-# Ward linkage of customers, distributed reciprocal-nearest-neighbour rounds
-# ---------------------------------------------------------------------------
-
-def _ward_sq(sa: np.ndarray, ca: np.ndarray, sb: np.ndarray, cb: np.ndarray) -> np.ndarray:
-    """Squared Ward distances 2|A||B|/(|A|+|B|) |mean A - mean B|^2 between two cluster lists.
-
-    ``sa``/``sb`` are sizes (m,) and (k,), ``ca``/``cb`` centroids (m, d) and
-    (k, d); the squared centroid distances come from one matrix product.
-    """
-    sq = (ca * ca).sum(1)[:, None] + (cb * cb).sum(1)[None, :] - 2.0 * ca @ cb.T
-    sq = np.maximum(sq, 0.0)
-    return 2.0 * sa[:, None] * sb[None, :] / (sa[:, None] + sb[None, :]) * sq
-
-
-def _nearest_in_pairs():
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        sides = {side: g for side, g in pdf.groupby("side")}
-        out = []
-        left = sides.get(0)
-        right = sides.get(1, left)
-        for q, r in ((left, right), (right, left)):
-            if q is None or r is None or len(r) == 0:
-                continue
-            qc = np.stack(q["centroid"].to_numpy())
-            rc = np.stack(r["centroid"].to_numpy())
-            d = _ward_sq(q["size"].to_numpy(dtype=float), qc, r["size"].to_numpy(dtype=float), rc)
-            same = q["cid"].to_numpy()[:, None] == r["cid"].to_numpy()[None, :]
-            d[same] = np.inf
-            if not np.isfinite(d).any():
-                continue
-            # Nearest by (distance, neighbour id): stable ordering of ids breaks ties.
-            order = np.argsort(r["cid"].to_numpy(), kind="stable")
-            d = d[:, order]
-            j = np.argmin(d, axis=1)
-            best = d[np.arange(len(q)), j]
-            ok = np.isfinite(best)
-            out.append(pd.DataFrame({"cid": q["cid"].to_numpy()[ok],
-                                     "nn": r["cid"].to_numpy()[order][j[ok]],
-                                     "d2": best[ok]}))
-        if not out:
-            return empty_frame({"cid": "object", "nn": "object", "d2": "float64"})
-        return pd.concat(out, ignore_index=True)
-    return run
-
-
-def _pair_blocks(clusters: DataFrame, n_blocks: int) -> DataFrame:
-    """Every cluster once per block pair it belongs to, tagged with its side."""
-    blocked = clusters.withColumn("block", F.pmod(F.xxhash64("cid"), F.lit(n_blocks)).cast("int"))
-    partners = F.sequence(F.lit(0), F.lit(n_blocks - 1))
-    expanded = blocked.select("*", F.explode(partners).alias("other"))
-    return expanded.select(
-        F.least("block", "other").alias("pa"), F.greatest("block", "other").alias("pb"),
-        F.when(F.col("block") <= F.col("other"), F.lit(0)).otherwise(F.lit(1)).alias("side"),
-        "cid", "size", "centroid")
-
-
-def ward_merge_heights(spark: SparkSession, points: DataFrame, block_size: int = 2000) -> DataFrame:
-    """(step, height, size) of Ward linkage over ``points`` (customer_id, point array)."""
-    require_checkpoint_dir(spark)
-    # Identical points are each other's nearest clusters at distance 0, so a
-    # group of m of them merges first, growing one cluster to sizes 2..m.
-    # Doing that up front leaves one cluster per distinct point; without it
-    # reciprocal-neighbour rounds merge only one pair of such a group per round.
-    distinct = points.groupBy(F.col("point").alias("centroid")).agg(
-        F.min("customer_id").alias("cid"), F.count(F.lit(1)).alias("size"))
-    clusters = distinct.select("cid", "size", "centroid").checkpoint()
-    merges: list[DataFrame] = [
-        clusters.filter(F.col("size") > 1)
-                .select(F.lit(0.0).alias("height"),
-                        F.explode(F.sequence(F.lit(2).cast("long"), F.col("size"))).alias("size"))]
-    n_active = clusters.count()
-    while n_active > block_size:
-        n_blocks = int(np.ceil(n_active / block_size))
-        paired = _pair_blocks(clusters, n_blocks)
-        candidates = paired.groupBy("pa", "pb").applyInPandas(
-            _nearest_in_pairs(), "cid string, nn string, d2 double")
-        nearest = candidates.groupBy("cid").agg(F.min(F.struct("d2", "nn")).alias("b")) \
-            .select("cid", F.col("b.nn").alias("nn"), F.col("b.d2").alias("d2"))
-        a = nearest.alias("a")
-        b = nearest.alias("b")
-        mutual = (a.join(b, (F.col("a.nn") == F.col("b.cid")) & (F.col("b.nn") == F.col("a.cid")))
-                   .filter(F.col("a.cid") < F.col("b.cid"))
-                   .select(F.col("a.cid").alias("x"), F.col("b.cid").alias("y"),
-                           F.col("a.d2").alias("d2")))
-        cx = clusters.select(F.col("cid").alias("x"), F.col("size").alias("sx"),
-                             F.col("centroid").alias("mx"))
-        cy = clusters.select(F.col("cid").alias("y"), F.col("size").alias("sy"),
-                             F.col("centroid").alias("my"))
-        joined = mutual.join(cx, "x").join(cy, "y")
-        merged = joined.select(
-            F.col("x").alias("cid"), (F.col("sx") + F.col("sy")).alias("size"),
-            F.zip_with("mx", "my", lambda p, q: (p * F.col("sx") + q * F.col("sy"))
-                       / (F.col("sx") + F.col("sy"))).alias("centroid"),
-            F.sqrt(F.greatest(F.col("d2"), F.lit(0.0))).alias("height")).checkpoint()
-        merges.append(merged.select("height", "size"))
-        gone = mutual.select(F.col("x").alias("cid")).unionByName(mutual.select(F.col("y").alias("cid")))
-        clusters = (clusters.join(gone, "cid", "left_anti")
-                            .unionByName(merged.select("cid", "size", "centroid"))
-                            .checkpoint())
-        n_active = clusters.count()
-
-    def finish(pdf: pd.DataFrame) -> pd.DataFrame:
-        if len(pdf) < 2:
-            return empty_frame({"height": "float64", "size": "int64"})
-        c = np.stack(pdf["centroid"].to_numpy())
-        s = pdf["size"].to_numpy(dtype=float)
-        d2 = _ward_sq(s, c, s, c)
-        return pd.DataFrame(nn_chain(d2, s, "ward"), columns=["height", "size"])
-
-    if n_active > 1:
-        tail = clusters.withColumn("_all", F.lit(0)).groupBy("_all").applyInPandas(
-            lambda pdf: finish(pdf.drop(columns=["_all"])), MERGE_SCHEMA)
-    else:
-        tail = spark.createDataFrame([], MERGE_SCHEMA)
-    everything = tail
-    for m in merges:
-        everything = everything.unionByName(m)
-    return ranked_steps(everything)
-
-
-def ranked_steps(merges: DataFrame) -> DataFrame:
-    """step = 1.. in ascending height (ties by size), numbered without a single-task window."""
-    ordered = merges.orderBy("height", "size")
-    indexed = ordered.rdd.zipWithIndex().map(lambda r: (int(r[1]) + 1, float(r[0][0]), int(r[0][1])))
-    return merges.sparkSession.createDataFrame(indexed, "step int, height double, size bigint")
-
-
-def customer_ward_linkage(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ward_merge_heights(spark, standardized_pca_scores(load_transactions(spark, tables_dir)))

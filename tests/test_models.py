@@ -10,7 +10,7 @@ import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
-from cartwheel.models import factors, hypothesis, iforest, linkage, nmf, regression, series
+from cartwheel.models import factors, hypothesis, iforest, linkage, nmf, regression, series, ward
 from cartwheel.operators.customers import load_transactions
 from cartwheel.sources.tables import SHOP_TABLES, table_path
 
@@ -56,12 +56,30 @@ def test_distributed_ward_matches_naive(spark):
     pts = np.vstack([rng.normal(0, 1, (14, 3)), rng.normal(5, 1, (12, 3)), [[9.0, 9.0, 9.0]] * 2])
     frame = spark.createDataFrame(
         [(f"c{i}", [float(v) for v in p]) for i, p in enumerate(pts)], "customer_id string, point array<double>")
-    got = linkage.ward_merge_heights(spark, frame, block_size=6).orderBy("step").toPandas()
+    got = ward.ward_merge_heights(spark, frame, cell_size=6, last_size=12).orderBy("step").toPandas()
     assert list(got["step"]) == list(range(1, len(pts)))
     np.testing.assert_allclose(got["height"].to_numpy(), _naive_linkage(pts, "ward"), atol=1e-8)
     assert got["size"].max() == len(pts)
 
 
+def test_ward_over_many_cells_matches_one_matrix(spark):
+    rng = np.random.default_rng(5)
+    pts = np.vstack([rng.normal(centre, 1, (80, 4)) for centre in (0, 4, 9)] + [rng.normal(0, 30, (20, 4))])
+    frame = spark.createDataFrame([(f"c{i}", p.tolist()) for i, p in enumerate(pts)], "customer_id string, point array<double>")
+    got = ward.ward_merge_heights(spark, frame, cell_size=60, last_size=120).orderBy("step").toPandas()
+    one = np.ones(len(pts))
+    want = sorted(linkage.nn_chain(ward.ward_squared(one, pts, one, pts), one, "ward"))
+    np.testing.assert_allclose(got["height"], [h for h, _ in want], atol=1e-8)
+    assert list(got["size"]) == [n for _, n in want]
+
+
+def test_ward_ends_where_all_distances_tie(spark):
+    grid = [(f"c{i:02}", [float(i % 6), float(i // 6)]) for i in range(36)]
+    frame = spark.createDataFrame(grid, "customer_id string, point array<double>")
+    got = ward.ward_merge_heights(spark, frame, cell_size=8, last_size=20).toPandas()
+    assert len(got) == 35 and got["size"].max() == 36 and np.isclose(got["height"].min(), 1.0)
+
+
 def test_ols_matches_least_squares(spark):
     rng = np.random.default_rng(5)
     x = rng.normal(size=(60, 3))
@@ -218,7 +236,7 @@ def test_models_of_tiny_tables_have_no_rows(spark, small_dir, n_rows):
     for name in SHOP_TABLES:
         pq.write_table(pq.read_table(table_path(small_dir, name)).slice(0, n_rows), table_path(folder, name))
     for query in (factors.customer_pca_variance, factors.rfm_gmm_segments, factors.lda_customer_personas,
-                  linkage.customer_ward_linkage, linkage.postcode_average_linkage, iforest.order_anomaly_isolation,
+                  ward.customer_ward_linkage, linkage.postcode_average_linkage, iforest.order_anomaly_isolation,
                   regression.ols_net_regression, regression.median_net_regression, regression.elastic_net_cv_query,
                   hypothesis.bootstrap_mean_net_ci, hypothesis.mannwhitney_top_states) + (
                       (nmf.nmf_product_factors, nmf.nmf_top_products) if n_rows == 0 else ()):
