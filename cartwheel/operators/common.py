@@ -6,6 +6,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartwheel.session import require_checkpoint_dir
+
 
 def empty_frame(dtypes: dict[str, str]) -> pd.DataFrame:
     """A pandas frame with no rows and typed columns, for pandas functions that emit nothing.
@@ -42,6 +44,23 @@ def rank_top(df: DataFrame, order: list[Column], k: int, rank_col: str = "rank",
     return top.withColumn(rank_col, F.row_number().over(w).cast("int"))
 
 
+def numbered(df: DataFrame, order: list[Column | str], column: str) -> DataFrame:
+    """Add the 1-based place of every row in a total ``order``, for any number of rows.
+
+    The rows are sorted over all tasks and written down; each task's rows then follow those of the tasks before it.
+    The window runs over one row per task.
+    """
+    require_checkpoint_dir(df.sparkSession)
+    placed = df.orderBy(*order).withColumn("_at", F.monotonically_increasing_id()).checkpoint()
+    # The upper bits of that id name the task, the lower 33 count its rows.
+    task = F.shiftright("_at", 33)
+    sizes = placed.groupBy(task.alias("_task")).agg(F.count("*").alias("_n"))
+    ahead = sizes.select("_task", (F.sum("_n").over(Window.orderBy("_task")) - F.col("_n")).alias("_ahead"))
+    place = F.col("_ahead") + F.col("_at").bitwiseAND((1 << 33) - 1) + 1
+    return (placed.join(F.broadcast(ahead), task == F.col("_task"))
+            .withColumn(column, place).drop("_at", "_task", "_ahead"))
+
+
 def sum_or_zero(c: Column | str) -> Column:
     """SUM that gives 0 instead of NULL when no value is present."""
     c = F.col(c) if isinstance(c, str) else c

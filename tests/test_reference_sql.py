@@ -7,6 +7,7 @@ import pytest
 from cartwheel.operators import (
     charts, cohorts, customers, geo, graph, itemsets, lines, pairs, rollups, shop_planning, shop_reports, web)
 from cartwheel.models import regression, series
+from cartwheel.operators.common import numbered
 from cartwheel.sources import orders, reports
 from tests.compare import assert_same_rows
 from tests.conftest import duck_for
@@ -99,3 +100,10 @@ def test_query_matches_reference_sql(spark, request, which, name, query, sql):
     tables_dir = request.getfixturevalue(which)
     expected = duck_for(tables_dir).execute(sql).df()
     assert_same_rows(query(spark, tables_dir), expected)
+
+
+def test_rows_are_numbered_over_many_tasks(spark):
+    rows = spark.range(5000, numPartitions=7).selectExpr("id", "(id * 7919) % 5000 as key")
+    got = numbered(rows, ["key"], "place").toPandas()
+    assert (got["place"] == got["key"] + 1).all() and len(got) == 5000
+    assert numbered(rows.limit(0), ["key"], "place").count() == 0
