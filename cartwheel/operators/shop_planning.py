@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartwheel.functions.parsing import LINE_BREAK_PATTERN, completed_flag, order_time, plain_decimal, plain_decimal_or_zero
-from cartwheel.operators.common import rank_top, with_totals
+from cartwheel.operators.common import numbered, rank_top, with_totals
 from cartwheel.operators.lines import BASKETS_SQL, ITEM_LINE_SQL_PATTERN, ITEM_LINES_SQL, baskets, item_rows
 from cartwheel.operators.shop_reports import product_pairs
 from cartwheel.operators.web import CHANNEL_HEADER, sections_with_header
@@ -18,6 +18,8 @@ from cartwheel.sources.tables import read_table
 
 REORDER_DAYS = 90
 LEAST_BASKETS, LEAST_TOGETHER = 15, 5
+#: Recommendation rules that every task may hold at once.
+MOST_RULES_SENT = 2_000_000
 
 
 def reorder_list(orders: DataFrame, catalog: DataFrame, days: int = REORDER_DAYS) -> DataFrame:
@@ -74,24 +76,35 @@ def revenue_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
     return restated_revenue(read_table(spark, tables_dir, "order_export"))
 
 
-def recommended(orders: DataFrame, top: int = 5) -> DataFrame:
-    """For each customer the products they never bought that go best with what they bought, by lift, each with its reason."""
+def recommended(orders: DataFrame, top: int = 5, most_sent: int = MOST_RULES_SENT) -> DataFrame:
+    """For each customer the products they never bought that go best with what they bought, by lift, each with its reason.
+
+    All rules are numbered from best to worst. A customer's candidates are among the first rules of each product they
+    bought: as many as they have products, as no more of these can lead to one they have, and ``top`` more. Up to
+    ``most_sent`` rules are sent to the customers, so that the candidates are never shuffled.
+    """
     filled = baskets(orders)
     pairs = with_totals(product_pairs(filled), filled.agg(F.count("*").alias("all")))
     rules = (pairs.filter((F.least("orders_a", "orders_b") >= LEAST_BASKETS) & (F.col("times_bought_together") >= LEAST_TOGETHER))
              .withColumn("lift", F.round(F.col("times_bought_together") * F.col("all") / (F.col("orders_a") * F.col("orders_b")), 6))
              .select(F.explode(F.array(*(F.struct(F.col(a).alias("because_of"), F.col(b).alias("product_name"))
                                          for a, b in (("product_a", "product_b"), ("product_b", "product_a"))))).alias("way"),
-                     "lift", F.col("times_bought_together").alias("together"))
-             .select("way.*", "lift", "together"))
+                     "lift", F.col("times_bought_together").alias("bought_together"))
+             .select("way.*", "lift", "bought_together"))
+    rules = numbered(rules, [F.col("lift").desc(), F.col("bought_together").desc(), "product_name", "because_of"], "place")
+    ways = rules.groupBy("because_of").agg(F.sort_array(F.collect_list(F.struct("place", "product_name"))).alias("ways"))
+    if rules.count() <= most_sent:
+        ways = F.broadcast(ways)
     bought = (item_rows(orders.filter("customer_key <> ''").select(F.col("customer_key").alias("customer_id"), "line_items"))
-              .select("customer_id", F.col("product_name").alias("because_of")).distinct())
-    reason = F.struct((-F.col("lift")).alias("lift"), (-F.col("together")).alias("together"), "because_of")
-    found = (bought.join(rules, "because_of").groupBy("customer_id", "product_name").agg(F.min(reason).alias("why"))
-             .join(bought.withColumnRenamed("because_of", "product_name"), ["customer_id", "product_name"], "left_anti"))
-    return (rank_top(found, [F.col("why.lift"), F.col("why.together"), F.col("product_name")], top, partition=["customer_id"])
-            .select("customer_id", "rank", "product_name", "why.because_of", (-F.col("why.lift")).alias("lift"),
-                    (-F.col("why.together")).alias("bought_together")))
+              .groupBy("customer_id").agg(F.collect_set("product_name").alias("products"))
+              .select("customer_id", F.size("products").alias("n"), F.explode("products").alias("because_of")))
+    # Place 0 marks what the customer has.
+    has = F.array(F.struct(F.lit(0).cast("long").alias("place"), F.col("because_of").alias("product_name")))
+    found = (bought.join(ways, "because_of")
+             .select("customer_id", F.explode(F.concat(has, F.slice("ways", F.lit(1), F.col("n") + top))).alias("way"))
+             .groupBy("customer_id", "way.product_name").agg(F.min("way.place").alias("place")).filter("place > 0"))
+    return (rank_top(found.select("customer_id", "place"), [F.col("place")], top, partition=["customer_id"]).join(rules, "place")
+            .select("customer_id", "rank", "product_name", "because_of", "lift", "bought_together"))
 
 
 def product_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
