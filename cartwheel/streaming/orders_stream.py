@@ -1,14 +1,15 @@
 """Order export as a stream: per-order state, upserts and self-correcting roll-ups.
 
 Export files land in a folder and are read with Structured Streaming under
-the declared all-text schema. One stateful operator (``applyInPandasWithState``
-keyed by order_id) keeps, per order, its latest version and the export times
-seen so far. For every order whose latest version changes in a micro-batch it
-emits a retraction of the previous version (sign -1) and the new version
-(sign +1); an order that only gains an older, late version emits a refresh
-(sign 0) so its version count stays current. Repeats and stale versions
-therefore have no effect, late rows are merged, and a later version that is
-no longer completed removes the order from the roll-ups.
+the declared all-text schema. A streaming aggregation keyed by order_id keeps,
+per order, an entry for each version seen: its export time, the batch that
+brought it and the columns that the sink reads. For every order whose latest
+version changes in a micro-batch it emits a retraction of the previous version
+(sign -1) and the new version (sign +1); an order that only gains older or
+repeated rows emits a refresh (sign 0) so its version count stays current.
+Repeats and stale versions therefore have no effect, late rows are merged, and
+a later version that is no longer completed removes the order from the
+roll-ups. State and comparison are built-in Spark expressions.
 
 Sinks are written with ``foreachBatch``: each micro-batch writes its
 (pre-aggregated) changes to its own ``batch_id=<n>`` folder in overwrite
@@ -21,12 +22,9 @@ batches, a roll-up is the sum of its signed deltas per key.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from cartwheel.functions.parsing import customer_key, item_lines, order_time, plain_decimal
 from cartwheel.operators.lines import BASKETS_SQL
@@ -38,14 +36,6 @@ from cartwheel.sources.tables import ORDER_EXPORT_SCHEMA
 STATE_FIELDS = ["status", "net", "created_at", "billing_state", "line_items",
                 "customer_link_id", "customer_id"]
 
-CHANGE_SCHEMA = ("order_id bigint, sign int, ts bigint, status string, net string, "
-                 "created_at string, billing_state string, line_items string, "
-                 "customer_link_id string, customer_id string, versions_seen bigint")
-
-STATE_SCHEMA = ("ts bigint, status string, net string, created_at string, billing_state string, "
-                "line_items string, customer_link_id string, customer_id string, "
-                "seen array<bigint>")
-
 EPOCH_MICROS = "timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', exported_at)"
 
 
@@ -58,38 +48,22 @@ def read_order_stream(spark: SparkSession, folder: str, file_glob: str = "*",
     return reader.parquet(folder)
 
 
-def _track_versions(key: tuple, batches: Iterator[pd.DataFrame],
-                    state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per order: merge this batch's rows into the stored latest version."""
-    rows = pd.concat(list(batches), ignore_index=True)
-    (order_id,) = key
-    if state.exists:
-        old = state.get
-        old_ts, old_fields, seen = old[0], list(old[1:8]), set(old[8] or [])
-    else:
-        old_ts, old_fields, seen = None, None, set()
-    before = len(seen)
-    seen.update(int(t) for t in rows["ts"])
-    top = rows.loc[rows["ts"].idxmax()]
-    out = []
-    if old_ts is None or int(top["ts"]) > old_ts:
-        new_fields = [None if pd.isna(top[f]) else top[f] for f in STATE_FIELDS]
-        if old_ts is not None:
-            out.append([order_id, -1, old_ts, *old_fields, len(seen)])
-        out.append([order_id, 1, int(top["ts"]), *new_fields, len(seen)])
-        state.update((int(top["ts"]), *new_fields, sorted(seen)))
-    elif len(seen) != before:
-        out.append([order_id, 0, old_ts, *old_fields, len(seen)])
-        state.update((old_ts, *old_fields, sorted(seen)))
-    cols = ["order_id", "sign", "ts", *STATE_FIELDS, "versions_seen"]
-    yield pd.DataFrame(out, columns=cols)
-
-
-def order_changes(raw_stream: DataFrame) -> DataFrame:
-    """Signed per-order change rows (see the module docstring)."""
-    prepared = raw_stream.select("order_id", F.expr(EPOCH_MICROS).alias("ts"), *STATE_FIELDS)
-    return prepared.groupBy("order_id").applyInPandasWithState(
-        _track_versions, CHANGE_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
+def order_changes(raw_stream: DataFrame, fields: list[str] = STATE_FIELDS) -> DataFrame:
+    """Signed per-order change rows (see the module docstring) with the given export columns."""
+    batch = F.current_timestamp()  # in a stream, one value per batch
+    entry = F.struct(F.expr(EPOCH_MICROS).alias("ts"), batch.alias("batch"), *fields)
+    orders = raw_stream.select("order_id", entry.alias("entry")).groupBy("order_id").agg(F.collect_set("entry").alias("entries"))
+    orders = orders.select(
+        "order_id", F.array_max("entries").alias("now"),
+        F.array_max(F.filter("entries", lambda e: e["batch"] != batch)).alias("before"),
+        F.size(F.array_distinct(F.transform("entries", lambda e: e["ts"]))).cast("long").alias("versions_seen"))
+    is_new = F.col("before").isNull() | (F.col("now.ts") > F.col("before.ts"))
+    signed = lambda sign, version: F.struct(F.lit(sign).alias("sign"), F.col(version).alias("version"))
+    changes = (F.when(~is_new, F.array(signed(0, "before")))
+               .when(F.col("before").isNull(), F.array(signed(1, "now")))
+               .otherwise(F.array(signed(-1, "before"), signed(1, "now"))))
+    return (orders.select("order_id", "versions_seen", F.explode(changes).alias("change"))
+            .select("order_id", "change.sign", "change.version.ts", *[f"change.version.{f}" for f in fields], "versions_seen"))
 
 
 def _run(changes: DataFrame, sink, checkpoint: str) -> None:
@@ -110,7 +84,7 @@ def _batch_writer(target: str, to_delta):
 def run_order_stream(spark: SparkSession, raw_stream: DataFrame, to_delta, workspace: str) -> str:
     """Run the change stream to completion (available data) into ``workspace``/table."""
     target = f"{workspace}/table"
-    _run(order_changes(raw_stream), _batch_writer(target, to_delta), f"{workspace}/checkpoint")
+    _run(order_changes(raw_stream, SINK_FIELDS.get(to_delta, STATE_FIELDS)), _batch_writer(target, to_delta), f"{workspace}/checkpoint")
     return target
 
 
@@ -164,6 +138,12 @@ def basket_deltas(changes: DataFrame) -> DataFrame:
             .groupBy("product_name").agg(F.sum("sign").cast("long").alias("n_baskets")))
 
 
+#: What each sink reads of an order; its stream keeps nothing else.
+SINK_FIELDS = {
+    upsert_rows: ["status", "net", "customer_link_id", "customer_id"],
+}
+
+
 def rollup_view(table: DataFrame, key: str, measures: list[str], count: str) -> DataFrame:
     """Sum the signed deltas per key; keys whose count falls to 0 disappear."""
     summed = table.groupBy(key).agg(*[F.sum(m).alias(m) for m in measures])

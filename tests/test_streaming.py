@@ -76,6 +76,29 @@ def test_basket_counts_match_batch(spark, split_export, odd_dir):
     assert_same_rows(got, expected.toPandas())
 
 
+def test_order_state_needs_no_python(spark, split_export):
+    # One Python call per order takes longer than everything else together.
+    changes = S.order_changes(S.read_order_stream(spark, split_export))
+    assert "Pandas" not in changes._jdf.queryExecution().analyzed().toString()
+
+
+def test_changes_of_an_order(spark, tmp_path):
+    row = lambda hour, status: spark.sql(
+        f"select 1L as order_id, timestamp_ntz'2024-01-01 {hour:02d}:00:00' as exported_at, '{status}' as status")
+    batches = [[(5, "processing")], [(7, "completed"), (6, "failed")], [(3, "draft")], [(7, "completed")], [(9, "refunded")]]
+    landing, got = str(tmp_path / "landing"), []
+    for rows in batches:
+        frame = row(*rows[0]) if len(rows) == 1 else row(*rows[0]).unionByName(row(*rows[1]))
+        frame.coalesce(1).write.mode("append").parquet(landing)
+        query = (S.order_changes(S.read_order_stream(spark, landing), ["status"]).writeStream.outputMode("update")
+                 .foreachBatch(lambda df, n: got.append(sorted((r.sign, r.status, r.versions_seen) for r in df.collect())))
+                 .option("checkpointLocation", str(tmp_path / "checkpoint")).trigger(availableNow=True).start())
+        query.awaitTermination()
+    assert [batch for batch in got if batch] == [
+        [(1, "processing", 1)], [(-1, "processing", 3), (1, "completed", 3)], [(0, "completed", 4)], [(0, "completed", 4)],
+        [(-1, "completed", 5), (1, "refunded", 5)]]
+
+
 def test_table_level_queries_run(spark, small_dir):
     assert S.order_export_stream_upsert(spark, small_dir).count() > 0
     assert S.stream_revenue_by_month(spark, small_dir).count() > 0
