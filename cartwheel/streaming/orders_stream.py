@@ -141,6 +141,7 @@ def basket_deltas(changes: DataFrame) -> DataFrame:
 #: What each sink reads of an order; its stream keeps nothing else.
 SINK_FIELDS = {
     upsert_rows: ["status", "net", "customer_link_id", "customer_id"],
+    month_deltas: ["status", "net", "created_at"],
     basket_deltas: ["status", "line_items"],
 }
 
