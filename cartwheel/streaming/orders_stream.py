@@ -142,6 +142,7 @@ def basket_deltas(changes: DataFrame) -> DataFrame:
 SINK_FIELDS = {
     upsert_rows: ["status", "net", "customer_link_id", "customer_id"],
     month_deltas: ["status", "net", "created_at"],
+    state_deltas: ["status", "net", "billing_state"],
     basket_deltas: ["status", "line_items"],
 }
 
