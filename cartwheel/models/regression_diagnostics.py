@@ -83,24 +83,24 @@ def ols_fit_diagnostics(spark: SparkSession, tables_dir: str) -> DataFrame:
 def value_at(values: DataFrame, column: Column, place: int, few: int = FEW_VALUES) -> float:
     """The value at a place, counted from 0, in ascending order.
 
-    Borders from the data cut the values into slots; only the slot that holds the place is looked at further, until
-    it has ``few`` values or one value alone.
+    Two values from the data, a little below and above the place, cut the others into slots; only the slot that holds the
+    place is looked at further, until it has ``few`` values or is one of the two.
     """
     rows = values.select(column.alias("x")).filter("x is not null")
-    while True:
-        if rows.count() <= few:
-            return sorted(row["x"] for row in rows.collect())[place]
-        borders = F.lit(sorted(set(rows.agg(F.percentile_approx("x", [i / 64 for i in range(1, 64)])).first()[0])))
-        # Even slots lie between borders, odd ones hold a border's own value.
-        slot = F.size(F.filter(borders, lambda b: b < F.col("x"))) + F.size(F.filter(borders, lambda b: b <= F.col("x")))
-        slots = rows.groupBy(slot.alias("slot")).agg(F.count("*").alias("n"), F.min("x").alias("low"), F.max("x").alias("high"))
-        for found in slots.orderBy("slot").collect():
+    n = rows.count()
+    while n > few:
+        share, margin = (place + 0.5) / n, few / (4 * n)
+        low, high = rows.agg(F.percentile_approx("x", [max(share - margin, 0.0), min(share + margin, 1.0)])).first()[0]
+        x = F.col("x")
+        slot = F.when(x < low, 0).when(x == low, 1).when(x < high, 2).when(x == high, 3).otherwise(4)
+        for found in rows.groupBy(slot.alias("slot")).agg(F.count("*").alias("n")).orderBy("slot").collect():
             if place < found["n"]:
                 break
             place -= found["n"]
-        if found["low"] == found["high"]:
-            return found["low"]
-        rows = rows.filter(slot == found["slot"])
+        if found["slot"] in (1, 3):
+            return low if found["slot"] == 1 else high
+        rows, n = rows.filter(slot == found["slot"]), found["n"]
+    return sorted(row["x"] for row in rows.collect())[place]
 
 
 def quantile(values: DataFrame, column: Column, n: int, share: float, few: int = FEW_VALUES) -> float:
