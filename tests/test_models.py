@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import tempfile
+import tracemalloc
 
 import numpy as np
 import pandas as pd
@@ -73,6 +74,30 @@ def test_ward_over_many_cells_matches_one_matrix(spark):
     assert list(got["size"]) == [n for _, n in want]
 
 
+def test_ward_with_cells_that_many_ask(spark, monkeypatch):
+    monkeypatch.setattr(ward, "ASKERS", 7)
+    pts = np.random.default_rng(6).normal(size=(240, 5))
+    frame = spark.createDataFrame([(f"c{i}", p.tolist()) for i, p in enumerate(pts)], "customer_id string, point array<double>")
+    got = ward.ward_merge_heights(spark, frame, cell_size=50, last_size=100).orderBy("step").toPandas()
+    one = np.ones(len(pts))
+    want = sorted(linkage.nn_chain(ward.ward_squared(one, pts, one, pts), one, "ward"))
+    np.testing.assert_allclose(got["height"], [h for h, _ in want], atol=1e-8)
+    assert list(got["size"]) == [n for _, n in want]
+
+
+def test_last_ward_merges_hold_no_distance_matrix():
+    pts = np.random.default_rng(8).normal(size=(2500, 4))
+    last = pd.DataFrame({"cid": [f"c{i}" for i in range(len(pts))], "size": 1, "centroid": list(pts)})
+    tracemalloc.start()
+    got = ward._finished(last)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 8 * len(pts) ** 2 / 10
+    one = np.ones(len(pts))
+    want = sorted(linkage.nn_chain(ward.ward_squared(one, pts, one, pts), one, "ward"))
+    np.testing.assert_allclose(sorted(got["height"]), [h for h, _ in want], atol=1e-8)
+
+
 def test_ward_ends_where_all_distances_tie(spark):
     grid = [(f"c{i:02}", [float(i % 6), float(i // 6)]) for i in range(36)]
     frame = spark.createDataFrame(grid, "customer_id string, point array<double>")
